@@ -80,12 +80,30 @@ def leakage_matrix(detected: DataFrame, drill: bool = False) -> DataFrame:
     return wide.select(*keys, *[F.col(c).cast(DOLLARS).alias(c) for c in CAUSES])
 
 
+# After dollars, every other detection column breaks ties, so ranks are deterministic.
+WORKLIST_TIEBREAK = (
+    "claim_id",
+    "carc_code",
+    "detected_cause",
+    "patient_id",
+    "payer_id",
+    "department_id",
+    "cpt_code",
+    "icd10_code",
+    "service_date",
+    "submission_date",
+    "carc_desc",
+    "payer_name",
+    "department_name",
+)
+
+
 def worklist(detected: DataFrame, n: int = 100, by: Sequence[str] = ()) -> DataFrame:
     """The top ``n`` flagged claims by denied dollars (then claim id), overall or within
     each ``by`` group, with their rank.  ``row_number() <= n`` lets Spark keep only the
     top rows of each group in every partition before the shuffle."""
     by = list(by)
-    order = [F.desc("denied_amount"), F.asc("claim_id"), F.asc_nulls_last("service_date")]
+    order = [F.desc("denied_amount")] + [F.asc_nulls_last(c) for c in WORKLIST_TIEBREAK]
     if not by:
         top = detected.orderBy(*order).limit(n)
         return top.withColumn("worklist_rank", F.row_number().over(Window.orderBy(*order)))

@@ -40,6 +40,11 @@ def compose(name: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_body(d).strip().rstrip(';')}\n)" for d in deps)
+    lines = body.splitlines()
+    if lines and lines[0].startswith("-- uses:"):
+        body = "\n".join(lines[1:]).strip()
+    if body[:4].upper() == "WITH":
+        return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"
 
 

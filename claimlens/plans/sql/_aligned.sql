@@ -1,0 +1,9 @@
+-- uses: denial_facts, detect_leakage
+SELECT t.claim_id AS t_claim, t.injected_error, x.claim_id AS d_claim, x.detected_cause
+FROM (
+    SELECT l.claim_id, l.injected_error
+    FROM fault_labels l
+    JOIN denial_facts d ON d.claim_id = l.claim_id
+    WHERE l.is_preventable
+) t
+FULL OUTER JOIN detect_leakage x ON t.claim_id = x.claim_id

@@ -1,0 +1,11 @@
+-- uses: stage_claims, stage_remits
+SELECT
+    CAST(date_trunc('month', c.service_date) AS DATE) AS service_month,
+    c.payer_id, c.payer_name, c.department_id, c.department_name,
+    c.billed_amount AS claim_billed,
+    r.denial_flag,
+    r.paid_amount,
+    CAST(datediff('day', c.submission_date, r.remit_date) AS BIGINT) AS days_to_remit,
+    c.submission_lag_days
+FROM stage_claims c
+JOIN stage_remits r ON c.claim_id = r.claim_id

@@ -1,0 +1,8 @@
+-- uses: detect_leakage
+SELECT
+    detected_cause, carc_code,
+    count(*) AS claims,
+    CAST(sum(denied_amount) AS DECIMAL(28, 2)) AS denied_dollars,
+    CAST(count(*) AS DOUBLE) / sum(count(*)) OVER (PARTITION BY detected_cause) AS share_of_cause
+FROM detect_leakage
+GROUP BY detected_cause, carc_code

@@ -1,0 +1,4 @@
+-- uses: _aligned
+SELECT injected_error, detected_cause, count(*) AS claims
+FROM _aligned
+GROUP BY injected_error, detected_cause

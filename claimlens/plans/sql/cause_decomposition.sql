@@ -1,0 +1,15 @@
+-- uses: detect_leakage
+SELECT
+    CAST(0 AS BIGINT) AS level, CAST(NULL AS VARCHAR) AS detected_cause, CAST(NULL AS VARCHAR) AS payer_name,
+    CAST(NULL AS VARCHAR) AS department_name, count(*) AS preventable_claims,
+    CAST(sum(denied_amount) AS DECIMAL(28, 2)) AS preventable_dollars
+FROM detect_leakage
+UNION ALL
+SELECT 1, detected_cause, NULL, NULL, count(*), CAST(sum(denied_amount) AS DECIMAL(28, 2))
+FROM detect_leakage GROUP BY detected_cause
+UNION ALL
+SELECT 2, detected_cause, payer_name, NULL, count(*), CAST(sum(denied_amount) AS DECIMAL(28, 2))
+FROM detect_leakage GROUP BY detected_cause, payer_name
+UNION ALL
+SELECT 3, detected_cause, payer_name, department_name, count(*), CAST(sum(denied_amount) AS DECIMAL(28, 2))
+FROM detect_leakage GROUP BY detected_cause, payer_name, department_name

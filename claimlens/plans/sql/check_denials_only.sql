@@ -1,0 +1,4 @@
+-- uses: denial_facts, stage_remits
+SELECT 'denials_only' AS "check", count(*) AS violations, count(*) = 0 AS passed
+FROM denial_facts d JOIN stage_remits r ON r.claim_id = d.claim_id
+WHERE r.denial_flag = false

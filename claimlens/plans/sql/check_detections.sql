@@ -1,0 +1,22 @@
+-- uses: detect_leakage, stage_claims
+WITH firsts AS (
+    SELECT claim_id FROM (
+        SELECT claim_id, row_number() OVER (
+            PARTITION BY patient_id, payer_id, cpt_code, service_date
+            ORDER BY submission_date ASC NULLS LAST, claim_id ASC
+        ) AS rn
+        FROM stage_claims
+    ) WHERE rn = 1
+),
+rows AS (
+    SELECT 'known_causes' AS "check",
+        (SELECT count(*) FROM detect_leakage WHERE detected_cause IS NULL OR detected_cause NOT IN
+            ('duplicate_claim', 'coverage_termed', 'timely_filing', 'missing_auth', 'invalid_dx_pair', 'missing_modifier')) AS violations
+    UNION ALL
+    SELECT 'cause_variety', greatest(0, 5 - (SELECT count(DISTINCT detected_cause) FROM detect_leakage))
+    UNION ALL
+    SELECT 'originals_not_flagged', (
+        SELECT count(*) FROM detect_leakage x JOIN firsts f ON f.claim_id = x.claim_id
+        WHERE x.detected_cause = 'duplicate_claim' AND x.carc_code <> '18')
+)
+SELECT "check", CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM rows

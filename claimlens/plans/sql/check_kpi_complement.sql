@@ -1,0 +1,4 @@
+-- uses: monthly_kpis
+SELECT 'kpi_complement' AS "check", count(*) AS violations, count(*) = 0 AS passed
+FROM monthly_kpis
+WHERE abs(round(denial_rate * 10000) + round(first_pass_yield * 10000) - 10000) > 1

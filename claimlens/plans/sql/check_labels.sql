@@ -1,0 +1,18 @@
+-- uses: stage_claims, valid_dx_pairs
+WITH lab AS (SELECT claim_id, injected_error, is_preventable FROM fault_labels),
+rows AS (
+    SELECT 'late_filing_over_limit' AS "check", (
+        SELECT count(*) FROM stage_claims c JOIN lab l ON l.claim_id = c.claim_id
+        WHERE l.injected_error = 'timely_filing'
+          AND NOT coalesce(c.submission_lag_days > c.filing_limit_days, false)) AS violations
+    UNION ALL
+    SELECT 'modifier_fault_shape', (
+        SELECT count(*) FROM stage_claims c JOIN lab l ON l.claim_id = c.claim_id
+        LEFT JOIN valid_dx_pairs v ON v.cpt_code = c.cpt_code AND v.icd10_code = c.icd10_code
+        WHERE l.injected_error = 'missing_modifier' AND (c.modifier IS NOT NULL OR v.cpt_code IS NULL))
+    UNION ALL
+    SELECT 'preventable_denied', (
+        SELECT count(*) FROM remits r JOIN lab l ON l.claim_id = r.claim_id
+        WHERE l.is_preventable AND r.denial_flag IS DISTINCT FROM true)
+)
+SELECT "check", CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM rows

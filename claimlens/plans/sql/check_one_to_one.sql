@@ -1,0 +1,6 @@
+-- uses: stage_claims, stage_remits
+SELECT 'claims_claim_id_unique' AS "check", count(*) AS violations, count(*) = 0 AS passed
+FROM (SELECT claim_id FROM stage_claims GROUP BY claim_id HAVING count(*) > 1)
+UNION ALL
+SELECT 'remits_claim_id_unique', count(*), count(*) = 0
+FROM (SELECT claim_id FROM stage_remits GROUP BY claim_id HAVING count(*) > 1)

@@ -1,0 +1,13 @@
+-- uses: leakage_surface, denial_facts, monthly_kpis, detect_leakage, confusion_counts
+WITH s AS (SELECT sum(denied_dollars) AS v FROM leakage_surface),
+d AS (SELECT sum(denied_amount) AS v FROM denial_facts),
+m AS (SELECT coalesce(sum(total_claims), 0) AS v FROM monthly_kpis),
+c AS (SELECT count(*) AS v FROM claims),
+x AS (SELECT count(*) AS v FROM detect_leakage),
+k AS (SELECT true_positives + false_positives AS v FROM confusion_counts),
+rows AS (
+    SELECT 'surface_dollars' AS "check", CASE WHEN s.v IS NOT DISTINCT FROM d.v THEN 0 ELSE 1 END AS violations FROM s, d
+    UNION ALL SELECT 'mart_claims', abs(m.v - c.v) FROM m, c
+    UNION ALL SELECT 'flagged_rows', abs(k.v - x.v) FROM k, x
+)
+SELECT "check", CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM rows

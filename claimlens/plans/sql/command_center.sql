@@ -1,0 +1,10 @@
+-- uses: monthly_kpis, denial_facts, detect_leakage
+WITH m AS (SELECT sum(denied_claims) AS denied, sum(total_claims) AS total FROM monthly_kpis),
+d AS (SELECT CAST(sum(denied_amount) AS DECIMAL(28, 2)) AS dollars FROM denial_facts),
+p AS (SELECT CAST(sum(denied_amount) AS DECIMAL(28, 2)) AS dollars FROM detect_leakage)
+SELECT
+    CASE WHEN coalesce(m.total, 0) = 0 THEN NULL ELSE CAST(m.denied AS DOUBLE) / CAST(m.total AS DOUBLE) END AS denial_rate,
+    coalesce(1.0 - CASE WHEN coalesce(m.total, 0) = 0 THEN NULL ELSE CAST(m.denied AS DOUBLE) / CAST(m.total AS DOUBLE) END, 1.0) AS first_pass_yield,
+    d.dollars AS denied_dollars,
+    p.dollars AS preventable_dollars
+FROM m, d, p

@@ -1,0 +1,21 @@
+-- uses: denial_facts, detect_leakage
+WITH truth AS (
+    SELECT l.claim_id, l.injected_error, d.denied_amount
+    FROM fault_labels l
+    JOIN denial_facts d ON d.claim_id = l.claim_id
+    WHERE l.is_preventable
+),
+aligned AS (
+    SELECT t.claim_id AS t_claim, t.injected_error, t.denied_amount AS t_amount,
+           x.claim_id AS d_claim, x.detected_cause
+    FROM truth t
+    FULL OUTER JOIN detect_leakage x ON t.claim_id = x.claim_id
+)
+SELECT
+    count(*) FILTER (WHERE t_claim IS NOT NULL AND d_claim IS NOT NULL) AS true_positives,
+    count(*) FILTER (WHERE t_claim IS NULL) AS false_positives,
+    count(*) FILTER (WHERE d_claim IS NULL) AS false_negatives,
+    count(*) FILTER (WHERE t_claim IS NOT NULL AND d_claim IS NOT NULL AND injected_error = detected_cause) AS cause_correct,
+    CAST(coalesce(sum(t_amount) FILTER (WHERE t_claim IS NOT NULL AND d_claim IS NOT NULL), 0) AS DECIMAL(28, 2)) AS tp_dollars,
+    CAST(coalesce(sum(t_amount) FILTER (WHERE t_claim IS NOT NULL), 0) AS DECIMAL(28, 2)) AS truth_dollars
+FROM aligned

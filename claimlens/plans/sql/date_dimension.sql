@@ -1,0 +1,16 @@
+-- uses: stage_claims
+WITH span AS (SELECT min(service_date) AS lo, max(service_date) AS hi FROM stage_claims),
+days AS (
+    SELECT CAST(d AS DATE) AS date
+    FROM span, range(CAST(span.lo AS TIMESTAMP), CAST(span.hi AS TIMESTAMP) + INTERVAL 1 DAY, INTERVAL 1 DAY) AS t(d)
+    WHERE span.lo IS NOT NULL
+)
+SELECT
+    date,
+    CAST(year(date) AS BIGINT) AS year,
+    CAST(quarter(date) AS BIGINT) AS quarter,
+    CAST(month(date) AS BIGINT) AS month,
+    CAST(day(date) AS BIGINT) AS day_of_month,
+    CAST(isodow(date) AS BIGINT) AS day_of_week,
+    CAST(date_trunc('month', date) AS DATE) AS month_start
+FROM days

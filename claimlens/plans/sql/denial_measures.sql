@@ -1,0 +1,10 @@
+-- uses: denial_facts, detect_leakage
+WITH d AS (SELECT CAST(sum(denied_amount) AS DECIMAL(28, 2)) AS dollars, count(*) AS n FROM denial_facts),
+p AS (SELECT CAST(sum(denied_amount) AS DECIMAL(28, 2)) AS dollars, count(*) AS n FROM detect_leakage)
+SELECT
+    d.dollars AS denied_dollars,
+    d.n AS denied_claims,
+    p.dollars AS preventable_dollars,
+    p.n AS preventable_claims,
+    CASE WHEN d.dollars = 0 THEN NULL ELSE CAST(p.dollars AS DOUBLE) / CAST(d.dollars AS DOUBLE) END AS preventable_share
+FROM d, p

@@ -1,0 +1,18 @@
+-- uses: denial_facts, detect_leakage
+WITH d AS (
+    SELECT department_id, department_name, CAST(sum(denied_amount) AS DECIMAL(28, 2)) AS dollars, count(*) AS n
+    FROM denial_facts GROUP BY department_id, department_name
+),
+p AS (
+    SELECT department_id, department_name, CAST(sum(denied_amount) AS DECIMAL(28, 2)) AS dollars, count(*) AS n
+    FROM detect_leakage GROUP BY department_id, department_name
+)
+SELECT
+    d.department_id, d.department_name,
+    d.dollars AS denied_dollars,
+    d.n AS denied_claims,
+    p.dollars AS preventable_dollars,
+    coalesce(p.n, 0) AS preventable_claims,
+    CASE WHEN d.dollars = 0 THEN NULL ELSE CAST(p.dollars AS DOUBLE) / CAST(d.dollars AS DOUBLE) END AS preventable_share
+FROM d
+LEFT JOIN p ON d.department_id IS NOT DISTINCT FROM p.department_id AND d.department_name IS NOT DISTINCT FROM p.department_name

@@ -1,0 +1,18 @@
+-- uses: denial_facts, detect_leakage
+WITH d AS (
+    SELECT payer_id, payer_name, CAST(sum(denied_amount) AS DECIMAL(28, 2)) AS dollars, count(*) AS n
+    FROM denial_facts GROUP BY payer_id, payer_name
+),
+p AS (
+    SELECT payer_id, payer_name, CAST(sum(denied_amount) AS DECIMAL(28, 2)) AS dollars, count(*) AS n
+    FROM detect_leakage GROUP BY payer_id, payer_name
+)
+SELECT
+    d.payer_id, d.payer_name,
+    d.dollars AS denied_dollars,
+    d.n AS denied_claims,
+    p.dollars AS preventable_dollars,
+    coalesce(p.n, 0) AS preventable_claims,
+    CASE WHEN d.dollars = 0 THEN NULL ELSE CAST(p.dollars AS DOUBLE) / CAST(d.dollars AS DOUBLE) END AS preventable_share
+FROM d
+LEFT JOIN p ON d.payer_id IS NOT DISTINCT FROM p.payer_id AND d.payer_name IS NOT DISTINCT FROM p.payer_name

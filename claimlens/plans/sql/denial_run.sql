@@ -1,0 +1,2 @@
+-- uses: leakage_patterns
+SELECT * FROM leakage_patterns

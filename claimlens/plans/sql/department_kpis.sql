@@ -1,0 +1,21 @@
+-- uses: _kpi_pairs, detect_leakage
+WITH k AS (
+    SELECT
+        department_id, department_name,
+        count(*) AS total_claims,
+        CAST(sum(claim_billed) AS DECIMAL(28, 2)) AS billed_dollars,
+        CAST(sum(paid_amount) AS DECIMAL(28, 2)) AS paid_dollars,
+        count(*) FILTER (WHERE denial_flag) AS denied_claims,
+        CAST(sum(CASE WHEN denial_flag THEN claim_billed ELSE 0 END) AS DECIMAL(28, 2)) AS denied_dollars,
+        CAST((2 * (count(*) FILTER (WHERE denial_flag)) * 10000 + count(*)) // (2 * count(*)) AS DOUBLE) / 10000 AS denial_rate
+    FROM _kpi_pairs
+    GROUP BY department_id, department_name
+),
+p AS (
+    SELECT department_id, count(*) AS n, sum(denied_amount) AS dollars FROM detect_leakage GROUP BY department_id
+)
+SELECT
+    k.*,
+    coalesce(p.n, 0) AS preventable_claims,
+    CAST(coalesce(p.dollars, 0) AS DECIMAL(28, 2)) AS preventable_dollars
+FROM k LEFT JOIN p ON k.department_id = p.department_id

@@ -1,0 +1,7 @@
+-- uses: _classified
+SELECT
+    claim_id, patient_id, payer_id, payer_name, department_id, department_name,
+    cpt_code, icd10_code, carc_code, carc_desc, service_date, submission_date,
+    denied_amount, detected_cause
+FROM _classified
+WHERE detected_cause IS NOT NULL

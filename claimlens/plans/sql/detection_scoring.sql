@@ -1,0 +1,16 @@
+-- uses: confusion_counts
+SELECT
+    true_positives,
+    false_positives,
+    false_negatives,
+    CASE WHEN true_positives + false_positives = 0 THEN 0.0 ELSE
+        CAST((2 * true_positives * 10000 + (true_positives + false_positives)) // (2 * (true_positives + false_positives)) AS DOUBLE) / 10000 END AS precision,
+    CASE WHEN true_positives + false_negatives = 0 THEN 0.0 ELSE
+        CAST((2 * true_positives * 10000 + (true_positives + false_negatives)) // (2 * (true_positives + false_negatives)) AS DOUBLE) / 10000 END AS recall,
+    CASE WHEN 2 * true_positives + false_positives + false_negatives = 0 THEN 0.0 ELSE
+        CAST((2 * (2 * true_positives) * 10000 + (2 * true_positives + false_positives + false_negatives)) // (2 * (2 * true_positives + false_positives + false_negatives)) AS DOUBLE) / 10000 END AS f1,
+    CASE WHEN true_positives = 0 THEN 0.0 ELSE
+        CAST((2 * cause_correct * 10000 + true_positives) // (2 * true_positives) AS DOUBLE) / 10000 END AS cause_accuracy,
+    CASE WHEN truth_dollars = 0 THEN 0.0 ELSE
+        CAST((2 * CAST(tp_dollars * 100 AS BIGINT) * 10000 + CAST(truth_dollars * 100 AS BIGINT)) // (2 * CAST(truth_dollars * 100 AS BIGINT)) AS DOUBLE) / 10000 END AS dollar_recall
+FROM confusion_counts

@@ -1,0 +1,3 @@
+-- uses: detect_leakage
+SELECT count(*) AS flagged_claims, CAST(coalesce(sum(denied_amount), 0) AS DECIMAL(28, 2)) AS flagged_dollars
+FROM detect_leakage

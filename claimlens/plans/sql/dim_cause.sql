@@ -1,0 +1,2 @@
+-- uses: detect_leakage
+SELECT DISTINCT detected_cause FROM detect_leakage

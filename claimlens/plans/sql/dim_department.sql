@@ -1,0 +1,2 @@
+-- uses: denial_facts
+SELECT DISTINCT department_id, department_name FROM denial_facts

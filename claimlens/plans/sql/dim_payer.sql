@@ -1,0 +1,2 @@
+-- uses: denial_facts
+SELECT DISTINCT payer_id, payer_name FROM denial_facts

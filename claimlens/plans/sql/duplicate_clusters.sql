@@ -1,0 +1,10 @@
+-- uses: stage_claims
+SELECT
+    patient_id, payer_id, cpt_code, service_date,
+    count(*) AS claim_rows,
+    count(DISTINCT claim_id) AS distinct_claims,
+    arg_min(claim_id, (submission_date IS NULL, submission_date, claim_id)) AS original_claim_id,
+    CAST(sum(billed_amount) AS DECIMAL(28, 2)) AS total_billed
+FROM stage_claims
+GROUP BY patient_id, payer_id, cpt_code, service_date
+HAVING count(*) >= 2

@@ -1,0 +1,12 @@
+-- uses: detect_leakage
+SELECT
+    *,
+    CASE detected_cause
+        WHEN 'duplicate_claim' THEN 'Attribute-identical to another claim for the same patient, payer, procedure and service date, or payer says duplicate (CARC 18)'
+        WHEN 'coverage_termed' THEN 'Service date after the member coverage end date'
+        WHEN 'timely_filing' THEN 'Submission lag exceeds the payer filing limit'
+        WHEN 'missing_auth' THEN 'Auth-required department with no authorization number'
+        WHEN 'invalid_dx_pair' THEN 'Diagnosis outside the valid set for the procedure'
+        WHEN 'missing_modifier' THEN 'Modifier-required procedure billed without a modifier'
+    END AS cause_reason
+FROM detect_leakage

@@ -1,0 +1,9 @@
+-- uses: monthly_kpis
+SELECT
+    CASE WHEN coalesce(sum(total_claims), 0) = 0 THEN NULL ELSE CAST(sum(denied_claims) AS DOUBLE) / CAST(sum(total_claims) AS DOUBLE) END AS denial_rate,
+    coalesce(1.0 - CASE WHEN coalesce(sum(total_claims), 0) = 0 THEN NULL ELSE CAST(sum(denied_claims) AS DOUBLE) / CAST(sum(total_claims) AS DOUBLE) END, 1.0) AS first_pass_yield,
+    CAST(sum(billed_dollars) AS DECIMAL(28, 2)) AS billed_dollars,
+    CAST(sum(paid_dollars) AS DECIMAL(28, 2)) AS paid_dollars,
+    CAST(sum(denied_dollars) AS DECIMAL(28, 2)) AS denied_dollars,
+    CAST(sum(paid_dollars) AS DOUBLE) / nullif(CAST(sum(billed_dollars) - sum(denied_dollars) AS DOUBLE), 0) AS net_collection_proxy
+FROM monthly_kpis

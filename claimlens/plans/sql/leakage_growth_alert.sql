@@ -1,0 +1,25 @@
+-- uses: monthly_kpis, detect_leakage
+WITH prev AS (
+    SELECT CAST(date_trunc('month', service_date) AS DATE) AS service_month, sum(denied_amount) AS dollars
+    FROM detect_leakage GROUP BY 1
+),
+monthly AS (
+    SELECT m.service_month, m.billed_dollars,
+        CAST(coalesce(p.dollars, 0) AS DECIMAL(28, 2)) AS preventable_dollars
+    FROM monthly_kpis m LEFT JOIN prev p ON p.service_month = m.service_month
+),
+grown AS (
+    SELECT a.service_month, a.billed_dollars, a.preventable_dollars,
+        CASE WHEN b.billed_dollars IS NULL OR b.billed_dollars = 0 THEN NULL
+             ELSE CAST(a.billed_dollars AS DOUBLE) / CAST(b.billed_dollars AS DOUBLE) - 1.0 END AS billed_growth,
+        CASE WHEN b.preventable_dollars IS NULL OR b.preventable_dollars = 0 THEN NULL
+             ELSE CAST(a.preventable_dollars AS DOUBLE) / CAST(b.preventable_dollars AS DOUBLE) - 1.0 END AS preventable_growth
+    FROM monthly a LEFT JOIN monthly b ON b.service_month = CAST(a.service_month - INTERVAL 1 MONTH AS DATE)
+),
+fast AS (
+    SELECT *, preventable_growth > billed_growth AS faster FROM grown
+)
+SELECT f.service_month, f.billed_dollars, f.preventable_dollars, f.billed_growth, f.preventable_growth, f.faster,
+    coalesce(f.faster, false) AND coalesce(g.faster, false) AS alert
+FROM fast f LEFT JOIN fast g ON g.service_month = CAST(f.service_month - INTERVAL 1 MONTH AS DATE)
+ORDER BY f.service_month

@@ -1,0 +1,11 @@
+-- uses: detect_leakage
+SELECT
+    payer_name,
+    CAST(sum(denied_amount) FILTER (WHERE detected_cause = 'duplicate_claim') AS DECIMAL(28, 2)) AS duplicate_claim,
+    CAST(sum(denied_amount) FILTER (WHERE detected_cause = 'coverage_termed') AS DECIMAL(28, 2)) AS coverage_termed,
+    CAST(sum(denied_amount) FILTER (WHERE detected_cause = 'timely_filing') AS DECIMAL(28, 2)) AS timely_filing,
+    CAST(sum(denied_amount) FILTER (WHERE detected_cause = 'missing_auth') AS DECIMAL(28, 2)) AS missing_auth,
+    CAST(sum(denied_amount) FILTER (WHERE detected_cause = 'invalid_dx_pair') AS DECIMAL(28, 2)) AS invalid_dx_pair,
+    CAST(sum(denied_amount) FILTER (WHERE detected_cause = 'missing_modifier') AS DECIMAL(28, 2)) AS missing_modifier
+FROM detect_leakage
+GROUP BY payer_name

@@ -1,0 +1,9 @@
+-- uses: detect_leakage
+SELECT
+    payer_name, detected_cause, department_name,
+    count(*) AS denied_claims,
+    CAST(sum(denied_amount) AS DECIMAL(28, 2)) AS denied_dollars
+FROM detect_leakage
+GROUP BY payer_name, detected_cause, department_name
+HAVING sum(denied_amount) >= 500.00 AND count(*) >= 3
+ORDER BY denied_dollars DESC, payer_name ASC NULLS LAST, detected_cause ASC NULLS LAST, department_name ASC NULLS LAST

@@ -1,0 +1,10 @@
+-- uses: denial_facts
+SELECT
+    payer_id, payer_name, carc_code, carc_desc, department_id, department_name,
+    count(*) AS denied_claims,
+    CAST(sum(denied_amount) AS DECIMAL(28, 2)) AS denied_dollars,
+    CAST(sum(denied_amount) AS DOUBLE) / count(*) AS avg_denied_amount,
+    min(service_date) AS first_service_date,
+    max(service_date) AS last_service_date
+FROM denial_facts
+GROUP BY payer_id, payer_name, carc_code, carc_desc, department_id, department_name

@@ -1,0 +1,19 @@
+-- uses: _kpi_pairs
+SELECT
+    service_month,
+    count(*) AS total_claims,
+    CAST(sum(claim_billed) AS DECIMAL(28, 2)) AS billed_dollars,
+    CAST(sum(paid_amount) AS DECIMAL(28, 2)) AS paid_dollars,
+    count(*) FILTER (WHERE denial_flag) AS denied_claims,
+    CAST(sum(CASE WHEN denial_flag THEN claim_billed ELSE 0 END) AS DECIMAL(28, 2)) AS denied_dollars,
+    CAST((2 * (count(*) FILTER (WHERE denial_flag)) * 10000 + count(*)) // (2 * count(*)) AS DOUBLE) / 10000 AS denial_rate,
+    CAST((2 * (count(*) - count(*) FILTER (WHERE denial_flag)) * 10000 + count(*)) // (2 * count(*)) AS DOUBLE) / 10000 AS first_pass_yield,
+    CASE WHEN count(days_to_remit) > 0 THEN
+        sign(sum(days_to_remit)) * CAST((2 * abs(sum(days_to_remit)) * 10 + count(days_to_remit)) // (2 * count(days_to_remit)) AS DOUBLE) / 10
+    END AS avg_days_to_remit,
+    CASE WHEN count(submission_lag_days) > 0 THEN
+        sign(sum(submission_lag_days)) * CAST((2 * abs(sum(submission_lag_days)) * 10 + count(submission_lag_days)) // (2 * count(submission_lag_days)) AS DOUBLE) / 10
+    END AS avg_submission_lag_days
+FROM _kpi_pairs
+GROUP BY service_month
+ORDER BY service_month

@@ -1,0 +1,8 @@
+-- uses: detect_leakage
+SELECT
+    CAST(date_trunc('month', service_date) AS DATE) AS service_month,
+    detected_cause,
+    count(*) AS preventable_claims,
+    CAST(sum(denied_amount) AS DECIMAL(28, 2)) AS preventable_dollars
+FROM detect_leakage
+GROUP BY 1, 2

@@ -1,0 +1,8 @@
+-- uses: denial_facts, detect_leakage
+SELECT
+    detected_cause,
+    count(*) AS preventable_claims,
+    CAST(sum(denied_amount) AS DECIMAL(28, 2)) AS preventable_dollars,
+    CAST(sum(denied_amount) AS DOUBLE) / nullif(CAST((SELECT sum(denied_amount) FROM denial_facts) AS DOUBLE), 0) AS preventable_share
+FROM detect_leakage
+GROUP BY detected_cause

@@ -1,0 +1,8 @@
+-- uses: check_one_to_one, check_denials_only, check_reconciliation, check_kpi_complement, check_detections, check_payment_band, check_labels
+SELECT * FROM check_one_to_one
+UNION ALL SELECT * FROM check_denials_only
+UNION ALL SELECT * FROM check_reconciliation
+UNION ALL SELECT * FROM check_kpi_complement
+UNION ALL SELECT * FROM check_detections
+UNION ALL SELECT * FROM check_payment_band
+UNION ALL SELECT * FROM check_labels

@@ -1,0 +1,20 @@
+-- uses: _classified
+WITH monthly AS (
+    SELECT
+        CAST(date_trunc('month', service_date) AS DATE) AS service_month,
+        CAST(sum(denied_amount) AS DECIMAL(28, 2)) AS denied_dollars,
+        CAST(coalesce(sum(denied_amount) FILTER (WHERE detected_cause IS NULL), 0) AS DECIMAL(28, 2)) AS unclassified_dollars
+    FROM _classified
+    GROUP BY 1
+),
+shared AS (
+    SELECT *,
+        CASE WHEN denied_dollars = 0 THEN NULL ELSE CAST(unclassified_dollars AS DOUBLE) / CAST(denied_dollars AS DOUBLE) END AS unclassified_share
+    FROM monthly
+)
+SELECT
+    s.service_month, s.denied_dollars, s.unclassified_dollars, s.unclassified_share,
+    coalesce(s.unclassified_share > 0.2, false) AND coalesce(p.unclassified_share > 0.2, false) AS alert
+FROM shared s
+LEFT JOIN shared p ON p.service_month = CAST(s.service_month - INTERVAL 1 MONTH AS DATE)
+ORDER BY s.service_month

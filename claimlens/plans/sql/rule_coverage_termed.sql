@@ -1,0 +1,4 @@
+-- uses: denial_facts
+SELECT d.claim_id, d.payer_id, d.department_id, d.cpt_code, d.service_date, d.carc_code, d.denied_amount
+FROM denial_facts d
+WHERE coalesce(d.service_date > d.coverage_end_date, false)

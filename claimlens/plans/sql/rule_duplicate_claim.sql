@@ -1,0 +1,4 @@
+-- uses: denial_facts, duplicate_claims
+SELECT d.claim_id, d.payer_id, d.department_id, d.cpt_code, d.service_date, d.carc_code, d.denied_amount
+FROM denial_facts d
+WHERE coalesce((d.claim_id IN (SELECT claim_id FROM duplicate_claims) OR d.carc_code = '18'), false)

@@ -1,0 +1,29 @@
+-- uses: denial_facts, duplicate_claims
+WITH flags AS (
+    SELECT
+        denied_amount,
+        [
+            coalesce(claim_id IN (SELECT claim_id FROM duplicate_claims) OR carc_code = '18', false),
+            coalesce(service_date > coverage_end_date, false),
+            coalesce(submission_lag_days > filing_limit_days, false),
+            coalesce(auth_required AND auth_number IS NULL, false),
+            coalesce(NOT dx_pair_valid, false),
+            coalesce(modifier_required AND modifier IS NULL, false)
+        ] AS f
+    FROM denial_facts
+),
+rules AS (
+    SELECT * FROM (VALUES
+        (1, 'duplicate_claim'), (2, 'coverage_termed'), (3, 'timely_filing'),
+        (4, 'missing_auth'), (5, 'invalid_dx_pair'), (6, 'missing_modifier')
+    ) AS t(i, name)
+)
+SELECT
+    a.name AS rule_a,
+    b.name AS rule_b,
+    count(*) FILTER (WHERE flags.f[a.i] AND flags.f[b.i]) AS denials,
+    CAST(coalesce(sum(flags.denied_amount) FILTER (WHERE flags.f[a.i] AND flags.f[b.i]), 0) AS DECIMAL(28, 2)) AS denied_dollars
+FROM rules a
+JOIN rules b ON a.i <= b.i
+CROSS JOIN flags
+GROUP BY a.name, b.name

@@ -1,0 +1,2 @@
+-- uses: detection_scoring
+SELECT * FROM detection_scoring

@@ -1,0 +1,14 @@
+-- uses: detect_leakage
+WITH cells AS (
+    SELECT department_name, payer_name, detected_cause, CAST(sum(denied_amount) AS DECIMAL(28, 2)) AS dollars
+    FROM detect_leakage GROUP BY department_name, payer_name, detected_cause
+),
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY department_name ORDER BY dollars DESC) AS rk FROM cells
+)
+SELECT
+    department_name,
+    string_agg(coalesce(payer_name, '') || ' / ' || detected_cause, '' ORDER BY coalesce(payer_name, '') || ' / ' || detected_cause) AS top_leakage_pattern,
+    max(dollars) AS preventable_dollars
+FROM ranked WHERE rk = 1
+GROUP BY department_name

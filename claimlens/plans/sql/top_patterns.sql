@@ -1,0 +1,4 @@
+-- uses: leakage_patterns
+SELECT * FROM leakage_patterns
+ORDER BY denied_dollars DESC, payer_name ASC NULLS LAST, detected_cause ASC NULLS LAST, department_name ASC NULLS LAST
+LIMIT 10
