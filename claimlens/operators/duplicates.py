@@ -23,17 +23,20 @@ from pyspark.sql import functions as F
 GROUP_KEYS = ("patient_id", "payer_id", "cpt_code", "service_date")
 
 
-def _order_key(submission: Column, claim_id: Column | None = None) -> Column:
-    parts = [submission.isNull().alias("late"), submission.alias("submitted")]
-    if claim_id is not None:
-        parts.append(claim_id.alias("claim_id"))
-    return F.struct(*parts)
+# Sort key of a missing submission date: after every real day.
+_NO_DATE = 1 << 40
+
+
+def _submission_key(submission: Column) -> Column:
+    """The submission date as a day number, NULLs last; a fixed-width key keeps the
+    per-claim aggregation a hash aggregation."""
+    return F.coalesce(F.unix_date(submission).cast("long"), F.lit(_NO_DATE))
 
 
 def _per_claim(stg_claims: DataFrame) -> DataFrame:
     return stg_claims.groupBy(*GROUP_KEYS, "claim_id").agg(
         F.count(F.lit(1)).alias("claim_rows"),
-        F.min(_order_key(F.col("submission_date"))).alias("first_key"),
+        F.min(_submission_key(F.col("submission_date"))).alias("first_key"),
         F.sum("billed_amount").alias("billed"),
     )
 
@@ -42,13 +45,7 @@ def _per_group(per_claim: DataFrame) -> DataFrame:
     return per_claim.groupBy(*GROUP_KEYS).agg(
         F.sum("claim_rows").alias("claim_rows"),
         F.count(F.lit(1)).alias("distinct_claims"),
-        F.min(
-            F.struct(
-                F.col("first_key.late").alias("late"),
-                F.col("first_key.submitted").alias("submitted"),
-                F.col("claim_id"),
-            )
-        ).alias("original"),
+        F.min(F.struct(F.col("first_key").alias("key"), F.col("claim_id"))).alias("original"),
         F.sum("billed").alias("total_billed"),
     )
 

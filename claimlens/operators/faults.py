@@ -19,7 +19,7 @@ from claimlens.functions.numeric import money
 from claimlens.operators.scoring import USUAL_CARC
 from claimlens.operators.staging import STAGED_CLAIM_COLUMNS, STAGED_REMIT_COLUMNS
 from claimlens.schemas import CAUSES
-from claimlens.sources.feeds import MAX_BROADCAST_ROWS, Dimensions
+from claimlens.sources.feeds import MAX_LOOKUP_ROWS, Dimensions
 
 # Reason code a payer sends instead of the usual one, per fault class (the noisy share).
 NOISY_CARC = {
@@ -56,9 +56,9 @@ def _literal_array(values: list[str]) -> Column:
 
 
 def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_BROADCAST_ROWS + 1).collect()
-    if len(rows) > MAX_BROADCAST_ROWS:
-        raise ValueError(f"{what} has more than {MAX_BROADCAST_ROWS} rows")
+    rows = df.limit(MAX_LOOKUP_ROWS + 1).collect()
+    if len(rows) > MAX_LOOKUP_ROWS:
+        raise ValueError(f"{what} has more than {MAX_LOOKUP_ROWS} rows")
     return rows
 
 

@@ -14,9 +14,11 @@ from each feed.  Duplicate ranking pre-aggregates per group before its shuffle.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.operators import detection, duplicates, marts, scoring, staging
 from claimlens.sources import sinks
@@ -45,8 +47,14 @@ def run(
     min_dollars: float = 500.0,
     min_claims: int = 3,
 ) -> RunResult:
-    """Run the denial job on ``load`` and write its four tables under ``out_dir``."""
+    """Run the denial job on ``load`` and write its four tables under ``out_dir``.
+
+    Independent writes are submitted together (denial facts with the mart, then the
+    surface with the detections) so their small stages share the executors; the flagged
+    totals are observed while the detections are written, with no extra pass.
+    """
     claims_seen, remits_seen = Observation("claims_read"), Observation("remits_read")
+    flagged = Observation("flagged")
     dims = load.dimensions(spark)
     claims = load.claims_df(spark, claims_seen)
     remits = load.remits_df(spark, remits_seen)
@@ -56,20 +64,24 @@ def run(
     base = out_dir.rstrip("/")
     paths = {name: f"{base}/{name}.parquet" for name in sinks.EXPORTED_TABLES}
 
-    denials = sinks.write_table(staging.denial_facts(stg_claims, stg_remits, dims), paths["fct_denials"], "fct_denials")
-    input_rows = {"claims": claims_seen.get["rows"], "remits": remits_seen.get["rows"]}
-    log.info("inputs read: %s", input_rows)
+    def write(name: str, df: DataFrame) -> DataFrame:
+        return sinks.write_table(df, paths[name], name)
 
-    mart = sinks.write_table(marts.monthly_kpis(stg_claims, stg_remits), paths["mart_rcm_kpis"], "mart_rcm_kpis")
-    surface = sinks.write_table(marts.leakage_surface(denials), paths["fct_leakage"], "fct_leakage")
-    detected = sinks.write_table(
-        detection.detect_leakage(denials, duplicates.duplicate_claims(stg_claims)),
-        paths["detected_leakage"],
-        "detected_leakage",
-    )
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        denials_job = pool.submit(write, "fct_denials", staging.denial_facts(stg_claims, stg_remits, dims))
+        mart_job = pool.submit(write, "mart_rcm_kpis", marts.monthly_kpis(stg_claims, stg_remits))
+        denials = denials_job.result()
+        surface_job = pool.submit(write, "fct_leakage", marts.leakage_surface(denials))
+        detections = detection.detect_leakage(denials, duplicates.duplicate_claims(stg_claims)).observe(
+            flagged, F.count(F.lit(1)).alias("claims"), F.sum("denied_amount").alias("dollars")
+        )
+        detected_job = pool.submit(write, "detected_leakage", detections)
+        mart, surface, detected = mart_job.result(), surface_job.result(), detected_job.result()
 
-    totals = marts.detection_totals(detected).first()
-    log.info("detection complete: %d flagged claims, %s flagged dollars", totals["flagged_claims"], totals["flagged_dollars"])
+    input_rows = {"claims": claims_seen.get["rows"], "remits": remits_seen.get["rows"]}
+    log.info("inputs read: %s", input_rows)
+    totals = flagged.get
+    log.info("detection complete: %d flagged claims, %s flagged dollars", totals["claims"], totals["dollars"] or 0)
     patterns = marts.leakage_patterns(detected, min_dollars, min_claims)
     for row in marts.top_patterns(patterns, 10).collect():
         log.info("pattern: %s", row.asDict())

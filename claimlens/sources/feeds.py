@@ -2,15 +2,16 @@
 
 Feeds are read column-checked and cast to their declared types; values are never
 trimmed, case-folded or deduplicated.  A missing path fails at once and names it.
-Lookups are small dimension tables: their row counts are checked in one job, and only a
-lookup under the bound is broadcast; a larger one joins by shuffle instead.
+Lookups are small dimension tables.  They carry no broadcast hint: the planner broadcasts
+a join side only when its measured size (file sizes, or the rows of an in-memory frame)
+is under ``spark.sql.autoBroadcastJoinThreshold``, and AQE re-checks the real size at run
+time, so a lookup that grows past the bound is joined by shuffle instead.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -21,8 +22,8 @@ from claimlens import schemas
 
 log = logging.getLogger(__name__)
 
-# Largest lookup, in rows, that is shipped whole to every executor.
-MAX_BROADCAST_ROWS = 200_000
+# Largest lookup, in rows, that fault injection reads to the driver to draw from.
+MAX_LOOKUP_ROWS = 200_000
 
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -92,18 +93,13 @@ def valid_dx_pairs(procedures: DataFrame) -> DataFrame:
 
 @dataclass
 class Dimensions:
-    """The four lookups, plus the allowed diagnosis pairs derived from procedures.
-
-    ``side(name)`` returns a lookup ready to join: broadcast when its checked row count is
-    within ``MAX_BROADCAST_ROWS``, plain (shuffle join) otherwise.
-    """
+    """The four lookups, plus the allowed diagnosis pairs derived from procedures."""
 
     payers: DataFrame
     departments: DataFrame
     procedures: DataFrame
     reason_codes: DataFrame
     dx_pairs: DataFrame = None
-    row_counts: dict[str, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.dx_pairs is None:
@@ -118,26 +114,20 @@ class Dimensions:
             "dx_pairs": self.dx_pairs,
         }
 
-    def check_sizes(self) -> "Dimensions":
-        """Count every lookup's rows in one job and remember them."""
-        counted = reduce(
-            DataFrame.unionByName,
-            [df.select(F.lit(name).alias("table")) for name, df in self.tables().items()],
-        ).groupBy("table").count()
-        found = {r["table"]: r["count"] for r in counted.collect()}
-        self.row_counts = {name: int(found.get(name, 0)) for name in self.tables()}
-        for name, rows in self.row_counts.items():
-            if rows > MAX_BROADCAST_ROWS:
-                log.warning("lookup %s has %d rows; it will be joined by shuffle", name, rows)
-        return self
-
     def side(self, name: str) -> DataFrame:
-        df = self.tables()[name]
-        if not self.row_counts:
-            self.check_sizes()
-        if self.row_counts.get(name, MAX_BROADCAST_ROWS + 1) <= MAX_BROADCAST_ROWS:
-            return F.broadcast(df)
-        return df
+        """A lookup ready to join; the planner's size check decides whether it is
+        broadcast."""
+        return self.tables()[name]
+
+
+def _read_lookup(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A lookup read with its declared schema, which spares a schema-inference pass."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            raise FileNotFoundError(f"input not found: {path}") from exc
+        raise
 
 
 def load_dimensions(
@@ -147,22 +137,17 @@ def load_dimensions(
     procedures: str,
     reason_codes: str,
 ) -> Dimensions:
-    """Read the four lookup files and check their sizes."""
-    dims = Dimensions(
-        payers=conform(_read_parquet(spark, payers), schemas.PAYERS_SCHEMA, ("payer_id", "payer_name", "filing_limit_days"), f"payers at {payers}"),
-        departments=conform(
-            _read_parquet(spark, departments), schemas.DEPARTMENTS_SCHEMA, ("department_id", "department_name", "auth_required"), f"departments at {departments}"
-        ),
-        procedures=conform(
-            _read_parquet(spark, procedures), schemas.PROCEDURES_SCHEMA, ("cpt_code", "cpt_desc", "modifier_required", "valid_dx"), f"procedures at {procedures}"
-        ),
-        reason_codes=conform(_read_parquet(spark, reason_codes), schemas.REASON_CODES_SCHEMA, ("carc_code", "carc_desc"), f"reason codes at {reason_codes}"),
+    """Read the four lookup files with their declared schemas."""
+    return Dimensions(
+        payers=_read_lookup(spark, payers, schemas.PAYERS_SCHEMA),
+        departments=_read_lookup(spark, departments, schemas.DEPARTMENTS_SCHEMA),
+        procedures=_read_lookup(spark, procedures, schemas.PROCEDURES_SCHEMA),
+        reason_codes=_read_lookup(spark, reason_codes, schemas.REASON_CODES_SCHEMA),
     )
-    return dims.check_sizes()
 
 
 def dimensions_from_frames(
     payers: DataFrame, departments: DataFrame, procedures: DataFrame, reason_codes: DataFrame
 ) -> Dimensions:
     """Dimensions from DataFrames the caller already holds."""
-    return Dimensions(payers, departments, procedures, reason_codes).check_sizes()
+    return Dimensions(payers, departments, procedures, reason_codes)

@@ -25,7 +25,7 @@ def write_table(df: DataFrame, path: str, name: str) -> DataFrame:
     files, and a lost executor recomputes nothing upstream of them."""
     assert_publishable(name, df)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def publish_views(tables: dict[str, DataFrame]) -> None:
