@@ -49,9 +49,10 @@ def run(
 ) -> RunResult:
     """Run the denial job on ``load`` and write its four tables under ``out_dir``.
 
-    Independent writes are submitted together (denial facts with the mart, then the
-    surface with the detections) so their small stages share the executors; the flagged
-    totals are observed while the detections are written, with no extra pass.
+    Independent writes are submitted together (the denial facts, the mart and the repeat
+    claim ids; then the surface and the detections) so their stages share the executors;
+    the flagged totals are observed while the detections are written, with no extra
+    pass.
     """
     claims_seen, remits_seen = Observation("claims_read"), Observation("remits_read")
     flagged = Observation("flagged")
@@ -67,12 +68,15 @@ def run(
     def write(name: str, df: DataFrame) -> DataFrame:
         return sinks.write_table(df, paths[name], name)
 
-    with ThreadPoolExecutor(max_workers=2) as pool:
+    with ThreadPoolExecutor(max_workers=3) as pool:
         denials_job = pool.submit(write, "fct_denials", staging.denial_facts(stg_claims, stg_remits, dims))
         mart_job = pool.submit(write, "mart_rcm_kpis", marts.monthly_kpis(stg_claims, stg_remits))
+        repeats_job = pool.submit(
+            sinks.write_table, duplicates.duplicate_claims(stg_claims), f"{base}/work/repeat_claim_ids.parquet", "repeat_claim_ids"
+        )
         denials = denials_job.result()
         surface_job = pool.submit(write, "fct_leakage", marts.leakage_surface(denials))
-        detections = detection.detect_leakage(denials, duplicates.duplicate_claims(stg_claims)).observe(
+        detections = detection.detect_leakage(denials, repeats_job.result()).observe(
             flagged, F.count(F.lit(1)).alias("claims"), F.sum("denied_amount").alias("dollars")
         )
         detected_job = pool.submit(write, "detected_leakage", detections)
