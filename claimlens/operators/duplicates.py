@@ -33,27 +33,31 @@ def _submission_key(submission: Column) -> Column:
     return F.coalesce(F.unix_date(submission).cast("long"), F.lit(_NO_DATE))
 
 
-def _per_claim(stg_claims: DataFrame) -> DataFrame:
-    return stg_claims.groupBy(*GROUP_KEYS, "claim_id").agg(
+def _per_claim(stg_claims: DataFrame, with_billed: bool = False) -> DataFrame:
+    aggs = [
         F.count(F.lit(1)).alias("claim_rows"),
         F.min(_submission_key(F.col("submission_date"))).alias("first_key"),
-        F.sum("billed_amount").alias("billed"),
-    )
+    ]
+    if with_billed:
+        aggs.append(F.sum("billed_amount").alias("billed"))
+    return stg_claims.groupBy(*GROUP_KEYS, "claim_id").agg(*aggs)
 
 
-def _per_group(per_claim: DataFrame) -> DataFrame:
-    return per_claim.groupBy(*GROUP_KEYS).agg(
+def _per_group(per_claim: DataFrame, with_billed: bool = False) -> DataFrame:
+    aggs = [
         F.sum("claim_rows").alias("claim_rows"),
         F.count(F.lit(1)).alias("distinct_claims"),
         F.min(F.struct(F.col("first_key").alias("key"), F.col("claim_id"))).alias("original"),
-        F.sum("billed").alias("total_billed"),
-    )
+    ]
+    if with_billed:
+        aggs.append(F.sum("billed").alias("total_billed"))
+    return per_claim.groupBy(*GROUP_KEYS).agg(*aggs)
 
 
 def duplicate_clusters(stg_claims: DataFrame) -> DataFrame:
     """One row per duplicate group with two or more rows: the four group values,
     ``claim_rows``, ``distinct_claims``, ``original_claim_id`` and ``total_billed``."""
-    groups = _per_group(_per_claim(stg_claims)).where(F.col("claim_rows") >= 2)
+    groups = _per_group(_per_claim(stg_claims, with_billed=True), with_billed=True).where(F.col("claim_rows") >= 2)
     return groups.select(
         *GROUP_KEYS,
         F.col("claim_rows").cast("long").alias("claim_rows"),
@@ -73,11 +77,20 @@ def duplicate_claims(stg_claims: DataFrame) -> DataFrame:
     multi = (
         _per_group(per_claim)
         .where(F.col("claim_rows") >= 2)
-        .select(*[F.col(k).alias(f"g_{k}") for k in GROUP_KEYS], F.col("original.claim_id").alias("original_claim_id"))
+        .select(
+            *[F.col(k).alias(f"g_{k}") for k in GROUP_KEYS],
+            F.col("original.key").alias("original_key"),
+            F.col("original.claim_id").alias("original_claim_id"),
+        )
     )
     cond = [per_claim[k].eqNullSafe(multi[f"g_{k}"]) for k in GROUP_KEYS]
     joined = per_claim.join(multi, cond, "inner")
-    repeats = joined.where(~((F.col("claim_id") == F.col("original_claim_id")) & (F.col("claim_rows") == 1)))
+    # The original is the one claim whose earliest key and id are the group's first; it
+    # is a repeat only when it has a second row.  Comparing the key as well as the id
+    # keeps both sides of the join on the same per-claim aggregate, which Spark then
+    # computes once and reuses.
+    is_original = (F.col("first_key") == F.col("original_key")) & (F.col("claim_id") == F.col("original_claim_id"))
+    repeats = joined.where(~(is_original & (F.col("claim_rows") == 1)))
     return repeats.select("claim_id").distinct()
 
 
