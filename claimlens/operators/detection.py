@@ -53,9 +53,12 @@ def detect_leakage(denials: DataFrame, repeat_ids: DataFrame, rules: tuple[Rule,
 
 
 def unclassified_denials(denials: DataFrame, repeat_ids: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
-    """The denials no rule explains: the worklist for new rules, and the remainder behind
-    the rule-coverage metric.  Same columns as the denial facts."""
-    return classify(denials, repeat_ids, rules).where(F.col("detected_cause").isNull()).select(*DENIAL_COLUMNS)
+    """The denials of claims that no rule explains on any of their denials: the worklist
+    for new rules, and the remainder behind the rule-coverage metric.  Same columns as the
+    denial facts, repeated rows kept; a claim is here or among the detections, never
+    both (an anti join on ``claim_id``)."""
+    explained = detect_leakage(denials, repeat_ids, rules).select("claim_id")
+    return denials.join(explained, "claim_id", "left_anti").select(*DENIAL_COLUMNS)
 
 
 def explain_causes(detected: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:

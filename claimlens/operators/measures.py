@@ -123,17 +123,15 @@ def preventable_share_by_cause(detected: DataFrame, denials: DataFrame) -> DataF
 
 def top_leakage_pattern(detected: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The payer and cause with the most preventable dollars as ``"<payer> / <cause>"``,
-    overall or per ``by`` group.  Tied leaders are all kept, joined with no separator."""
+    overall (one row, NULL when there are no detections) or per ``by`` group.  Tied
+    leaders are all kept, sorted by code point and joined with no separator."""
     by = list(by)
-    cells = detected.groupBy(*by, "payer_name", "detected_cause").agg(
-        F.sum("denied_amount").cast(DOLLARS).alias("preventable_dollars")
-    )
+    cells = detected.groupBy(*by, "payer_name", "detected_cause").agg(F.sum("denied_amount").alias("_dollars"))
     # Ranks the aggregated payer x cause cells, a few hundred per group at most.
-    ranked = cells.withColumn("_rank", F.rank().over(Window.partitionBy(*by).orderBy(F.desc("preventable_dollars"))))
-    label = F.concat(F.coalesce(F.col("payer_name"), F.lit("")), F.lit(" / "), F.col("detected_cause"))
+    ranked = cells.withColumn("_rank", F.rank().over(Window.partitionBy(*by).orderBy(F.desc("_dollars"))))
+    label = F.concat(F.col("payer_name"), F.lit(" / "), F.col("detected_cause"))
     leaders = ranked.where(F.col("_rank") == 1).withColumn("_label", label)
     grouped = leaders.groupBy(*by) if by else leaders
     return grouped.agg(
-        F.array_join(F.array_sort(F.collect_list("_label")), "").alias("top_leakage_pattern"),
-        F.max("preventable_dollars").alias("preventable_dollars"),
+        F.when(F.count(F.lit(1)) > 0, F.array_join(F.array_sort(F.collect_list("_label")), "")).alias("top_leakage_pattern")
     )

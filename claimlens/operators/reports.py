@@ -80,35 +80,22 @@ def leakage_matrix(detected: DataFrame, drill: bool = False) -> DataFrame:
     return wide.select(*keys, *[F.col(c).cast(DOLLARS).alias(c) for c in CAUSES])
 
 
-# After dollars, every other detection column breaks ties, so ranks are deterministic.
-WORKLIST_TIEBREAK = (
-    "claim_id",
-    "carc_code",
-    "detected_cause",
-    "patient_id",
-    "payer_id",
-    "department_id",
-    "cpt_code",
-    "icd10_code",
-    "service_date",
-    "submission_date",
-    "carc_desc",
-    "payer_name",
-    "department_name",
-)
+# The worklist order: dollars, then claim id, then reason code (NULLs last).  Rows equal
+# in all three are identical copies, so the chosen rows are fixed.
+def worklist_order() -> list:
+    return [F.desc("denied_amount"), F.asc("claim_id"), F.asc_nulls_last("carc_code")]
 
 
 def worklist(detected: DataFrame, n: int = 100, by: Sequence[str] = ()) -> DataFrame:
-    """The top ``n`` flagged claims by denied dollars (then claim id), overall or within
-    each ``by`` group, with their rank.  ``row_number() <= n`` lets Spark keep only the
-    top rows of each group in every partition before the shuffle."""
+    """The top ``n`` flagged claims by denied dollars, overall or within each ``by``
+    group.  Per group, ``row_number() <= n`` lets Spark keep only the top rows of each
+    group in every partition before the shuffle, so a payer holding a third of the rows
+    sends at most ``n`` rows per partition."""
     by = list(by)
-    order = [F.desc("denied_amount")] + [F.asc_nulls_last(c) for c in WORKLIST_TIEBREAK]
     if not by:
-        top = detected.orderBy(*order).limit(n)
-        return top.withColumn("worklist_rank", F.row_number().over(Window.orderBy(*order)))
-    w = Window.partitionBy(*by).orderBy(*order)
-    return detected.withColumn("worklist_rank", F.row_number().over(w)).where(F.col("worklist_rank") <= n)
+        return detected.orderBy(*worklist_order()).limit(n)
+    w = Window.partitionBy(*by).orderBy(*worklist_order())
+    return detected.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
 
 
 def cause_decomposition(detected: DataFrame) -> DataFrame:

@@ -322,7 +322,7 @@ def worklist(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def worklist_by_payer(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.worklist(Context(spark, folder).detected, n=100, by=["payer_name"])
+    return reports.worklist(Context(spark, folder).detected, n=10, by=["payer_id"])
 
 
 def cause_decomposition(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,16 @@
--- uses: _classified
-WITH monthly AS (
+-- uses: denial_facts, unclassified_denials
+WITH tagged AS (
+    SELECT CAST(date_trunc('month', service_date) AS DATE) AS service_month, denied_amount, false AS unexplained FROM denial_facts
+    UNION ALL
+    SELECT CAST(date_trunc('month', service_date) AS DATE), denied_amount, true FROM unclassified_denials
+),
+monthly AS (
     SELECT
-        CAST(date_trunc('month', service_date) AS DATE) AS service_month,
-        CAST(sum(denied_amount) AS DECIMAL(28, 2)) AS denied_dollars,
-        CAST(coalesce(sum(denied_amount) FILTER (WHERE detected_cause IS NULL), 0) AS DECIMAL(28, 2)) AS unclassified_dollars
-    FROM _classified
-    GROUP BY 1
+        service_month,
+        CAST(sum(denied_amount) FILTER (WHERE NOT unexplained) AS DECIMAL(28, 2)) AS denied_dollars,
+        CAST(coalesce(sum(denied_amount) FILTER (WHERE unexplained), 0) AS DECIMAL(28, 2)) AS unclassified_dollars
+    FROM tagged
+    GROUP BY service_month
 ),
 shared AS (
     SELECT *,

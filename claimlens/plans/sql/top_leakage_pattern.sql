@@ -1,12 +1,11 @@
 -- uses: detect_leakage
 WITH cells AS (
-    SELECT payer_name, detected_cause, CAST(sum(denied_amount) AS DECIMAL(28, 2)) AS dollars
+    SELECT payer_name, detected_cause, sum(denied_amount) AS dollars
     FROM detect_leakage GROUP BY payer_name, detected_cause
 ),
 ranked AS (
     SELECT *, rank() OVER (ORDER BY dollars DESC) AS rk FROM cells
 )
 SELECT
-    string_agg(coalesce(payer_name, '') || ' / ' || detected_cause, '' ORDER BY coalesce(payer_name, '') || ' / ' || detected_cause) AS top_leakage_pattern,
-    max(dollars) AS preventable_dollars
+    string_agg(payer_name || ' / ' || detected_cause, '' ORDER BY payer_name || ' / ' || detected_cause) AS top_leakage_pattern
 FROM ranked WHERE rk = 1

@@ -1,6 +1,6 @@
 -- uses: detect_leakage
 WITH cells AS (
-    SELECT department_name, payer_name, detected_cause, CAST(sum(denied_amount) AS DECIMAL(28, 2)) AS dollars
+    SELECT department_name, payer_name, detected_cause, sum(denied_amount) AS dollars
     FROM detect_leakage GROUP BY department_name, payer_name, detected_cause
 ),
 ranked AS (
@@ -8,7 +8,6 @@ ranked AS (
 )
 SELECT
     department_name,
-    string_agg(coalesce(payer_name, '') || ' / ' || detected_cause, '' ORDER BY coalesce(payer_name, '') || ' / ' || detected_cause) AS top_leakage_pattern,
-    max(dollars) AS preventable_dollars
+    string_agg(payer_name || ' / ' || detected_cause, '' ORDER BY payer_name || ' / ' || detected_cause) AS top_leakage_pattern
 FROM ranked WHERE rk = 1
 GROUP BY department_name

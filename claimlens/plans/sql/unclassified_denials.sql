@@ -1,9 +1,4 @@
--- uses: _classified
-SELECT
-    claim_id, patient_id, payer_id, payer_name, filing_limit_days, department_id,
-    department_name, auth_required, cpt_code, cpt_desc, modifier_required, icd10_code,
-    modifier, auth_number, service_date, submission_date, coverage_end_date,
-    submission_lag_days, remit_date, days_to_remit, carc_code, carc_desc, billed_amount,
-    denied_amount, dx_pair_valid
-FROM _classified
-WHERE detected_cause IS NULL
+-- uses: denial_facts, detect_leakage
+SELECT *
+FROM denial_facts d
+WHERE NOT EXISTS (SELECT 1 FROM detect_leakage x WHERE x.claim_id = d.claim_id)

@@ -1,7 +1,4 @@
 -- uses: detect_leakage
-SELECT *, row_number() OVER (
-    ORDER BY denied_amount DESC, claim_id ASC NULLS LAST, carc_code ASC NULLS LAST, detected_cause ASC NULLS LAST, patient_id ASC NULLS LAST, payer_id ASC NULLS LAST, department_id ASC NULLS LAST, cpt_code ASC NULLS LAST, icd10_code ASC NULLS LAST, service_date ASC NULLS LAST, submission_date ASC NULLS LAST, carc_desc ASC NULLS LAST, payer_name ASC NULLS LAST, department_name ASC NULLS LAST
-) AS worklist_rank
-FROM detect_leakage
-ORDER BY worklist_rank
+SELECT * FROM detect_leakage
+ORDER BY denied_amount DESC, claim_id ASC, carc_code ASC NULLS LAST
 LIMIT 100

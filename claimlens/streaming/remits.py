@@ -96,30 +96,35 @@ def rule_coverage_stream(
     checkpoint: str,
     threshold: float = 0.2,
     available_now: bool = True,
+    history: str | None = None,
 ) -> StreamingQuery:
-    """Keep the monthly rule-coverage alert table at ``alert_path`` current."""
+    """Keep the monthly rule-coverage alert table at ``alert_path`` current.
+
+    A denial counts as unclassified only when no denial of its claim has a cause, and
+    those may arrive in different micro-batches.  So each micro-batch appends its
+    classified denials (claim, month, dollars, explained or not) to ``history`` under its
+    batch id, replacing that batch's part if it is replayed, and the alert is then
+    rebuilt from the history with the batch operator.
+    """
+    base = (history or f"{alert_path.rstrip('/')}_denials").rstrip("/")
     denials = staging.denial_facts(stg_claims, staging.stage_remits(remit_stream, dims), dims)
     classified = detection.classify(denials, repeat_ids).select(
-        F.trunc("service_date", "month").alias("service_month"), "denied_amount", "detected_cause"
-    )
-    unexplained = F.col("detected_cause").isNull()
-    sums = classified.groupBy("service_month").agg(
-        F.sum("denied_amount").alias("_denied"),
-        F.sum(F.when(unexplained, F.col("denied_amount"))).alias("_unclassified"),
+        "claim_id",
+        "service_date",
+        "denied_amount",
+        F.col("detected_cause").isNotNull().alias("explained"),
     )
 
-    def shape(batch: DataFrame) -> DataFrame:
-        rows = batch.select(
-            F.col("service_month").alias("service_date"), F.col("_denied").alias("denied_amount"), "_unclassified"
-        )
-        denied = rows.select("service_date", "denied_amount")
-        unclassified = rows.where(F.col("_unclassified").isNotNull()).select(
-            "service_date", F.col("_unclassified").alias("denied_amount")
-        )
-        return monitoring.rule_coverage_alert(denied, unclassified, threshold)
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
+        seen = spark.read.schema(batch.schema).parquet(base)
+        explained = seen.where(F.col("explained")).select("claim_id")
+        unexplained = seen.join(explained, "claim_id", "left_anti")
+        monitoring.rule_coverage_alert(seen, unexplained, threshold).write.mode("overwrite").parquet(alert_path)
 
-    writer = sums.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-    return _trigger(writer.foreachBatch(_overwrite(alert_path, shape)), available_now).start()
+    writer = classified.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    return _trigger(writer.foreachBatch(update), available_now).start()
 
 
 def claim_tables(spark: SparkSession, claims: DataFrame, dims: Dimensions, work_dir: str) -> tuple[DataFrame, DataFrame]:
