@@ -37,8 +37,13 @@ RULE_HIT_COLUMNS = ("claim_id", "payer_id", "department_id", "cpt_code", "servic
 
 def mark_repeats(denials: DataFrame, repeat_ids: DataFrame) -> DataFrame:
     """The denials with ``is_repeat``: the claim is listed in ``repeat_ids``."""
-    marker = repeat_ids.select("claim_id", F.lit(True).alias("_repeat"))
-    return denials.join(marker, "claim_id", "left").withColumn("is_repeat", F.col("_repeat").isNotNull()).drop("_repeat")
+    marker = repeat_ids.select(F.col("claim_id").alias("_repeat_id"), F.lit(True).alias("_repeat"))
+    # The same match as a plain equality, written null-safe so that Spark infers no NOT
+    # NULL filter for the repeat ids: such a filter reaches only one of their two
+    # per-claim branches, and the branches would then be computed twice instead of once.
+    key = denials["claim_id"]
+    joined = denials.join(marker, key.isNotNull() & key.eqNullSafe(marker["_repeat_id"]), "left")
+    return joined.withColumn("is_repeat", F.col("_repeat").isNotNull()).drop("_repeat", "_repeat_id")
 
 
 def classify(denials: DataFrame, repeat_ids: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
