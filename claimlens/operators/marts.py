@@ -45,6 +45,8 @@ def leakage_surface(denials: DataFrame) -> DataFrame:
 
 
 def kpi_pairs(stg_claims: DataFrame, stg_remits: DataFrame, extra: Sequence[str]) -> DataFrame:
+    """Every claim-and-remit pair with the KPI inputs; the streaming mart aggregates these
+    per micro-batch."""
     return claim_remit_pairs(
         stg_claims,
         stg_remits,
@@ -82,17 +84,65 @@ def kpi_columns() -> list:
     ]
 
 
+def remit_totals(stg_remits: DataFrame) -> DataFrame:
+    """Per ``claim_id``: remits, denials (``denial_flag`` true), paid dollars, and the sum
+    and count of the remit dates as day numbers.  Spark combines these on the map side,
+    so a claim id with a huge number of remits crosses the shuffle as one row per
+    partition."""
+    return stg_remits.groupBy("claim_id").agg(
+        F.count(F.lit(1)).alias("_remits"),
+        count_if(F.col("denial_flag") == F.lit(True)).alias("_denials"),
+        F.sum("paid_amount").alias("_paid"),
+        F.sum(F.unix_date("remit_date").cast("long")).alias("_remit_day_sum"),
+        F.count("remit_date").alias("_remit_day_n"),
+    )
+
+
+def kpi_claim_rows(stg_claims: DataFrame, stg_remits: DataFrame, extra: Sequence[str]) -> DataFrame:
+    """Each staged claim row that has a remit, with its claim's remit totals."""
+    claims = stg_claims.select(
+        "claim_id", "service_date", "submission_date", "submission_lag_days", F.col("billed_amount").alias("claim_billed"), *extra
+    )
+    return claims.join(remit_totals(stg_remits), "claim_id", "inner")
+
+
+def kpi_weighted_sums() -> list:
+    """``kpi_sums`` over claim rows carrying their remit totals: every claim-and-remit
+    pair is counted exactly as in ``kpi_pairs``, without building the pairs, so a claim
+    id repeated on both sides costs rows on each side instead of their product."""
+    remits, denials = F.col("_remits"), F.col("_denials")
+    billed, lag = F.col("claim_billed"), F.col("submission_lag_days")
+    submitted = F.col("submission_date").isNotNull()
+    submitted_day = F.unix_date("submission_date").cast("long")
+    days = F.col("_remit_day_sum") - F.col("_remit_day_n") * submitted_day
+    # A pair adds its claim's billed dollars when denied and 0 otherwise; a claim with no
+    # billed amount adds nothing for its denied pairs and 0 for the rest.
+    denied_dollars = F.when(billed.isNotNull(), billed * denials).when(remits > denials, F.lit(0))
+    return [
+        F.sum(remits).alias("total_claims"),
+        _dollars(billed * remits).alias("billed_dollars"),
+        _dollars("_paid").alias("paid_dollars"),
+        F.sum(denials).alias("denied_claims"),
+        F.sum(denied_dollars).cast(DOLLARS).alias("denied_dollars"),
+        F.sum(F.when(submitted & (F.col("_remit_day_n") > 0), days)).alias("_remit_days"),
+        F.sum(F.when(submitted, F.col("_remit_day_n")).otherwise(F.lit(0))).alias("_remit_n"),
+        F.sum(lag * remits).alias("_lag_days"),
+        F.sum(F.when(lag.isNotNull(), remits).otherwise(F.lit(0))).alias("_lag_n"),
+    ]
+
+
 def monthly_kpis(stg_claims: DataFrame, stg_remits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The monthly KPI mart: one row per service month (optionally split by claim columns
     ``by``) over claim and remit pairs, ascending by month.
 
     A claim with no remit is left out and one with two remits counts twice; only
     ``denial_flag`` true is a denial.  Rates round the exact ratio to 4 places, day
-    averages to 1 place, half away from zero.
+    averages to 1 place, half away from zero.  Remits are totalled per claim before the
+    join (see ``kpi_weighted_sums``).
     """
     by = list(by)
-    pairs = kpi_pairs(stg_claims, stg_remits, by).withColumn("service_month", F.trunc("service_date", "month"))
-    agg = pairs.groupBy("service_month", *by).agg(*kpi_sums())
+    rows = kpi_claim_rows(stg_claims, stg_remits, by).withColumn("service_month", F.trunc("service_date", "month"))
+    agg = rows.groupBy("service_month", *by).agg(*kpi_weighted_sums())
     return agg.select("service_month", *by, *kpi_columns()).orderBy(
         F.asc_nulls_last("service_month"), *[F.asc_nulls_last(c) for c in by]
     )
@@ -100,8 +150,8 @@ def monthly_kpis(stg_claims: DataFrame, stg_remits: DataFrame, by: Sequence[str]
 
 def _kpis_with_preventable(stg_claims: DataFrame, stg_remits: DataFrame, detected: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
-    pairs = kpi_pairs(stg_claims, stg_remits, keys)
-    kpis = pairs.groupBy(*keys).agg(*kpi_sums()).select(*keys, *kpi_columns()[:6])
+    rows = kpi_claim_rows(stg_claims, stg_remits, keys)
+    kpis = rows.groupBy(*keys).agg(*kpi_weighted_sums()).select(*keys, *kpi_columns()[:6])
     prevented = detected.groupBy(keys[0]).agg(
         F.count(F.lit(1)).alias("preventable_claims"), _dollars("denied_amount").alias("preventable_dollars")
     )
