@@ -230,24 +230,42 @@ def carc_cause_crosstab(detected: DataFrame) -> DataFrame:
     return cells.withColumn("share_of_cause", ratio(F.col("claims"), F.sum("claims").over(per_cause)))
 
 
-def days_to_remit_percentiles(stg_claims: DataFrame, stg_remits: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 90th percentile of days from submission to remit, per
-    claim payer.  ``percentile_approx`` keeps a bounded sketch per payer, so a payer with
-    a third of the rows costs no more memory than any other; its rank error is
-    ``1 / accuracy`` of the pair count."""
-    pairs = claim_remit_pairs(stg_claims, stg_remits, ["payer_id", "submission_date"], ["remit_date"]).where(
-        F.col("submission_date").isNotNull() & F.col("remit_date").isNotNull()
+def days_to_remit_percentiles(stg_claims: DataFrame, stg_remits: DataFrame) -> DataFrame:
+    """Median and 90th percentile of days from submission to remit over the claim and
+    remit pairs of each claim payer (both dates set), with the pair count.
+
+    Exact, and without building the pairs: each side is counted per claim id and date,
+    the counts join on claim id and multiply into a weight, and the weights sum into a
+    per-payer histogram of day counts (a few hundred rows per payer however many claims
+    it has).  A percentile is the smallest day count whose cumulative weight reaches that
+    share of the payer's pairs.
+    """
+    claims = (
+        stg_claims.where(F.col("submission_date").isNotNull())
+        .groupBy("claim_id", "payer_id", "submission_date")
+        .agg(F.count(F.lit(1)).alias("_claim_rows"))
     )
-    days = F.datediff("remit_date", "submission_date")
-    agg = pairs.groupBy("payer_id").agg(
-        F.count(F.lit(1)).alias("remit_pairs"),
-        F.percentile_approx(days, [0.5, 0.9], accuracy).alias("_p"),
+    remits = stg_remits.where(F.col("remit_date").isNotNull()).groupBy("claim_id", "remit_date").agg(
+        F.count(F.lit(1)).alias("_remit_rows")
     )
-    return agg.select(
-        "payer_id",
-        "remit_pairs",
-        F.col("_p")[0].cast("long").alias("p50_days"),
-        F.col("_p")[1].cast("long").alias("p90_days"),
+    histogram = (
+        claims.join(remits, "claim_id", "inner")
+        .groupBy("payer_id", F.datediff("remit_date", "submission_date").cast("long").alias("days"))
+        .agg(F.sum(F.col("_claim_rows") * F.col("_remit_rows")).alias("_pairs"))
+    )
+    # The window runs over each payer's histogram, one row per distinct day count.
+    upto = Window.partitionBy("payer_id").orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cumulative = histogram.withColumn("_upto", F.sum("_pairs").over(upto)).withColumn(
+        "_total", F.sum("_pairs").over(Window.partitionBy("payer_id"))
+    )
+
+    def reaching(tenths: int) -> F.Column:
+        return F.min(F.when(F.col("_upto") * 10 >= F.col("_total") * tenths, F.col("days")))
+
+    return cumulative.groupBy("payer_id").agg(
+        F.sum("_pairs").cast("long").alias("remit_pairs"),
+        reaching(5).alias("p50_days"),
+        reaching(9).alias("p90_days"),
     )
 
 

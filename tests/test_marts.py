@@ -51,3 +51,34 @@ def test_remits_are_totalled_per_claim_before_the_join(spark):
     text = marts.monthly_kpis(stg_claims, stg_remits)._jdf.queryExecution().executedPlan().toString()
     join_at = min(i for i in (text.find("SortMergeJoin"), text.find("BroadcastHashJoin")) if i >= 0)
     assert "HashAggregate(keys=[claim_id" in text[join_at:]
+
+
+def exact_percentiles(stg_claims, stg_remits):
+    """Brute force: every pair's day count, sorted per payer, read at rank ceil(p * n)."""
+    pairs = staging.claim_remit_pairs(stg_claims, stg_remits, ["payer_id", "submission_date"], ["remit_date"])
+    days = pairs.where("submission_date IS NOT NULL AND remit_date IS NOT NULL").select(
+        "payer_id", F.datediff("remit_date", "submission_date").alias("d")
+    )
+    by_payer = {}
+    for r in days.collect():
+        by_payer.setdefault(r["payer_id"], []).append(r["d"])
+    out = {}
+    for payer, values in by_payer.items():
+        values.sort()
+        n = len(values)
+        out[payer] = (n, values[-(-5 * n // 10) - 1], values[-(-9 * n // 10) - 1])
+    return out
+
+
+def test_days_to_remit_percentiles_are_exact_on_hot_keys(spark):
+    stg_claims, stg_remits = hot_key_frames(spark)
+    got = {r["payer_id"]: (r["remit_pairs"], r["p50_days"], r["p90_days"]) for r in marts.days_to_remit_percentiles(stg_claims, stg_remits).collect()}
+    assert got == exact_percentiles(stg_claims, stg_remits)
+
+
+def test_days_to_remit_percentiles_are_exact_on_odd_rows(spark, odd_load):
+    from claimlens.plans import jobs
+
+    stg_claims, stg_remits = jobs.stage_claims(spark, odd_load), jobs.stage_remits(spark, odd_load)
+    got = {r["payer_id"]: (r["remit_pairs"], r["p50_days"], r["p90_days"]) for r in marts.days_to_remit_percentiles(stg_claims, stg_remits).collect()}
+    assert got == exact_percentiles(stg_claims, stg_remits)
