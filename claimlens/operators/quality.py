@@ -136,11 +136,21 @@ def check_payment_band(remits: DataFrame, low: float = 0.45, high: float = 0.75)
     return _check("payment_band", remits.agg(count_if(paid & F.coalesce(outside, F.lit(True))).alias("violations")))
 
 
+def _weighted_count(condition, weight: str):
+    """Rows where ``condition`` is true, each counted ``weight`` times; 0 over no rows."""
+    return F.coalesce(F.sum(F.when(condition, F.col(weight)).otherwise(F.lit(0))), F.lit(0)).cast("long")
+
+
 def check_labels(stg_claims: DataFrame, dims: Dimensions, remits: DataFrame, labels: DataFrame) -> DataFrame:
     """Labelled faults look as their labels say: late-filing labels exceed the payer
     limit; missing-modifier labels have no modifier and a valid diagnosis; preventable
     claims were denied."""
-    faults = labels.where(F.col("injected_error").isin("timely_filing", "missing_modifier")).select("claim_id", "injected_error")
+    # Labels are counted per claim first, so a claim id labelled many times joins once.
+    faults = (
+        labels.where(F.col("injected_error").isin("timely_filing", "missing_modifier"))
+        .groupBy("claim_id", "injected_error")
+        .agg(F.count(F.lit(1)).alias("_labels"))
+    )
     allowed = dims.side("dx_pairs").select("cpt_code", "icd10_code", F.lit(True).alias("_valid"))
     shaped = (
         stg_claims.select("claim_id", "submission_lag_days", "filing_limit_days", "modifier", "cpt_code", "icd10_code")
@@ -153,13 +163,14 @@ def check_labels(stg_claims: DataFrame, dims: Dimensions, remits: DataFrame, lab
     modifier_bad = (F.col("injected_error") == "missing_modifier") & (
         F.col("modifier").isNotNull() | F.col("_valid").isNull()
     )
-    shapes = shaped.agg(count_if(late_bad).alias("_late"), count_if(modifier_bad).alias("_mod"))
-    preventable = labels.where(F.col("is_preventable") == F.lit(True)).select("claim_id")
+    shapes = shaped.agg(_weighted_count(late_bad, "_labels").alias("_late"), _weighted_count(modifier_bad, "_labels").alias("_mod"))
+    preventable = labels.where(F.col("is_preventable") == F.lit(True)).groupBy("claim_id").agg(F.count(F.lit(1)).alias("_labels"))
     undenied = (
         remits.where(~F.coalesce(F.col("denial_flag"), F.lit(False)))
-        .select("claim_id")
+        .groupBy("claim_id")
+        .agg(F.count(F.lit(1)).alias("_remits"))
         .join(preventable, "claim_id", "inner")
-        .agg(F.count(F.lit(1)).alias("violations"))
+        .agg(F.sum(F.col("_remits") * F.col("_labels")).alias("violations"))
     )
     return (
         _check("late_filing_over_limit", shapes, "_late")

@@ -104,13 +104,21 @@ def cause_confusion(labels: DataFrame, denials: DataFrame, detected: DataFrame)
 def reason_code_mismatch(remits: DataFrame, labels: DataFrame) -> DataFrame:
     """Share of preventable denials whose reason code is not their class's usual one."""
     usual = F.create_map(*[x for k, v in USUAL_CARC.items() for x in (F.lit(k), F.lit(v))])
-    preventable = labels.where(F.col("is_preventable") == F.lit(True)).select("claim_id", "injected_error")
-    denied = remits.where(F.col("denial_flag") == F.lit(True)).select("claim_id", "carc_code")
-    pairs = preventable.join(denied, "claim_id", "inner")
+    # Each side is counted per claim and value first; a label and denial pair counts as
+    # the product of the two counts, so repeated claim ids never multiply rows.
+    preventable = (
+        labels.where(F.col("is_preventable") == F.lit(True))
+        .groupBy("claim_id", "injected_error")
+        .agg(F.count(F.lit(1)).alias("_labels"))
+    )
+    denied = (
+        remits.where(F.col("denial_flag") == F.lit(True)).groupBy("claim_id", "carc_code").agg(F.count(F.lit(1)).alias("_denials"))
+    )
+    pairs = preventable.join(denied, "claim_id", "inner").withColumn("_pairs", F.col("_labels") * F.col("_denials"))
     mismatch = F.coalesce(F.col("carc_code") != usual[F.col("injected_error")], F.lit(True))
     agg = pairs.agg(
-        F.count(F.lit(1)).alias("preventable_denials"),
-        F.coalesce(F.sum(F.when(mismatch, 1).otherwise(0)), F.lit(0)).cast("long").alias("mismatched"),
+        F.coalesce(F.sum("_pairs"), F.lit(0)).cast("long").alias("preventable_denials"),
+        F.coalesce(F.sum(F.when(mismatch, F.col("_pairs")).otherwise(0)), F.lit(0)).cast("long").alias("mismatched"),
     )
     return agg.select(
         "preventable_denials", "mismatched", round_ratio("mismatched", "preventable_denials", 4, 0.0).alias("mismatch_share")

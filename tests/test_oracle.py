@@ -24,3 +24,27 @@ def test_job_matches_reference_sql(spark, odd_load, name):
     cols, want = duckdb_rows(odd_load, ORACLE[name])
     problem = mismatch(got, df.columns, cols, want)
     assert problem is None, problem
+
+
+@pytest.mark.parametrize("name", ["reason_code_mismatch", "check_labels"])
+def test_repeated_label_keys_match_reference_sql(spark, odd_load, tmp_path, name):
+    """The label reports total labels per claim before joining; with every label row
+    repeated (one claim ten times) they must still count each pair as the SQL does."""
+    import os
+    import shutil
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    for table in ("claims", "remits", "payers", "departments", "procedure_codes", "reason_codes"):
+        path = f"{odd_load}/{table}.parquet"
+        copy = shutil.copytree if os.path.isdir(path) else shutil.copy
+        copy(path, tmp_path / f"{table}.parquet")
+    labels = pq.read_table(f"{odd_load}/fault_labels.parquet")
+    hot = labels.filter(pa.compute.equal(labels["is_preventable"], True)).slice(0, 1)
+    pq.write_table(pa.concat_tables([labels, labels] + [hot] * 8), tmp_path / "fault_labels.parquet")
+
+    df = getattr(jobs, name)(spark, str(tmp_path))
+    cols, want = duckdb_rows(str(tmp_path), ORACLE[name])
+    problem = mismatch(df.collect(), df.columns, cols, want)
+    assert problem is None, problem
