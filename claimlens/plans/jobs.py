@@ -7,6 +7,7 @@ tables write anything, into a fresh folder under the session's shared checkpoint
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,6 +90,42 @@ class Context:
         return scoring.confusion_counts(self.labels, self.denials, self.detected)
 
 
+class WrittenContext(Context):
+    """A context whose staged feeds, denial facts and repeat ids are written once under
+    ``out`` and read back.  Reports made of many checks start from those files instead of
+    re-reading and re-joining the raw feeds in every branch of their plan."""
+
+    def __init__(self, spark: SparkSession, folder: str, out: str):
+        super().__init__(spark, folder)
+        self.out = out
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        return sinks.write_table(df, f"{self.out}/{name}.parquet", name)
+
+    @cached_property
+    def stg_claims(self) -> DataFrame:
+        return self._keep(staging.stage_claims(self.claims, self.dims), "stg_claims")
+
+    @cached_property
+    def stg_remits(self) -> DataFrame:
+        return self._keep(staging.stage_remits(self.remits, self.dims), "stg_remits")
+
+    @cached_property
+    def denials(self) -> DataFrame:
+        return self._keep(staging.denial_facts(self.stg_claims, self.stg_remits, self.dims), "fct_denials")
+
+    @cached_property
+    def repeat_ids(self) -> DataFrame:
+        return self._keep(duplicates.duplicate_claims(self.stg_claims), "repeat_claim_ids")
+
+    def written(self) -> WrittenContext:
+        """Write the shared tables now, independent ones together, and return self."""
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            for stage in (("stg_claims", "stg_remits"), ("denials", "repeat_ids")):
+                list(pool.map(lambda name: getattr(self, name), stage))
+        return self
+
+
 # Loading and staging
 
 
@@ -379,7 +416,7 @@ def check_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    ctx = Context(spark, folder)
+    ctx = WrittenContext(spark, folder, run_folder(spark, "quality_report")).written()
     return quality.quality_report(
         [
             quality.check_one_to_one(ctx.stg_claims, ctx.stg_remits),
