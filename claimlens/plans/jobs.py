@@ -393,7 +393,7 @@ def check_denials_only(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    ctx = Context(spark, folder)
+    ctx = WrittenContext(spark, folder, run_folder(spark, "check_reconciliation")).written()
     return quality.check_reconciliation(ctx.claims, ctx.denials, ctx.surface, ctx.mart, ctx.detected, ctx.counts)
 
 
@@ -402,7 +402,7 @@ def check_kpi_complement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_detections(spark: SparkSession, folder: str) -> DataFrame:
-    ctx = Context(spark, folder)
+    ctx = WrittenContext(spark, folder, run_folder(spark, "check_detections")).written()
     return quality.check_detections(ctx.detected, ctx.stg_claims)
 
 
