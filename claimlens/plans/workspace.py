@@ -10,14 +10,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, else a folder in its warehouse."""
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = f"{spark.conf.get('spark.sql.warehouse.dir')}/_claimlens_runs"
     return root.rstrip("/")
@@ -26,3 +26,40 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of job ``name`` under the shared folder."""
     return f"{checkpoint_root(spark)}/claimlens/{name}-{uuid.uuid4().hex}"
+
+
+class WorkTables:
+    """The tables one run writes to cut lineage, and what remains of them.
+
+    ``keep`` writes a frame and reads it back, so later steps start from files that
+    survive a lost executor.  ``result`` writes the run's outcome the same way, then
+    removes every table ``keep`` made; only the outcome stays on the shared storage.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.folder = run_folder(spark, name)
+        self._made: list[str] = []
+
+    def _write(self, df: DataFrame, path: str) -> DataFrame:
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        path = f"{self.folder}/work/{len(self._made):03d}-{name}"
+        kept = self._write(df, path)
+        self._made.append(path)
+        return kept
+
+    def result(self, df: DataFrame) -> DataFrame:
+        out = self._write(df, f"{self.folder}/result")
+        self.drop()
+        return out
+
+    def drop(self) -> None:
+        """Remove the tables that ``keep`` made in this run."""
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        for path in self._made:
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(conf).delete(target, True)
+        self._made = []
