@@ -89,7 +89,7 @@ def _postings(sets: DataFrame, percent: int, work: WorkTables) -> tuple[DataFram
     left = F.greatest(F.lit(0), _allowed("n", percent) + 1 - (F.col("n") - F.size("shared"))).cast("int")
 
     def front(key) -> Column:
-        ordered = F.array_sort(F.transform("shared", lambda x: F.struct(*key(x), x["s"].alias("s"))))
+        ordered = F.sort_array(F.transform("shared", lambda x: F.struct(*key(x), x["s"].alias("s"))))
         return F.slice(ordered["s"], F.lit(1), left)
 
     rarity = lambda x: F.length(F.bin(x["df"]))
