@@ -40,17 +40,25 @@ class WorkTables:
         self.spark = spark
         self.folder = run_folder(spark, name)
         self._made: list[str] = []
+        self._count = 0
+        self._path_of: dict[int, str] = {}
 
     def _write(self, df: DataFrame, path: str) -> DataFrame:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
-        path = f"{self.folder}/work/{len(self._made):03d}-{name}"
+        self._count += 1
+        path = f"{self.folder}/work/{self._count:03d}-{name}"
         kept = self._write(df, path)
         self._made.append(path)
+        self._path_of[id(kept)] = path
         return kept
 
+    def release(self, kept: DataFrame) -> None:
+        """Remove one table that ``keep`` made and no later step reads."""
+        self._remove([self._path_of.pop(id(kept))])
+
     def result(self, df: DataFrame) -> DataFrame:
         out = self._write(df, f"{self.folder}/result")
         self.drop()
@@ -58,8 +66,11 @@ class WorkTables:
 
     def drop(self) -> None:
         """Remove the tables that ``keep`` made in this run."""
+        self._remove(list(self._made))
+
+    def _remove(self, paths: list[str]) -> None:
         jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
-        for path in self._made:
+        for path in paths:
             target = jvm.org.apache.hadoop.fs.Path(path)
             target.getFileSystem(conf).delete(target, True)
-        self._made = []
+            self._made.remove(path)
