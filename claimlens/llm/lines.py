@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.plans.workspace import WorkTables
+
 SPACE = "[\\x20\\x09-\\x0D]+"
 
 
@@ -34,7 +36,8 @@ def frequent_lines(docs: DataFrame, site: str, text: str, share: float, least_pa
 
 def with_frequent_lines(docs: DataFrame, site: str, text: str, share: float, least_pages: int) -> DataFrame:
     """``docs`` with the column ``frequent``: its site's frequent lines, or null."""
-    often = frequent_lines(docs, site, text, share, least_pages)
+    # Written, so that the planner knows how small it is before it joins the texts.
+    often = WorkTables(docs.sparkSession, "frequent-lines").result(frequent_lines(docs, site, text, share, least_pages))
     return docs.join(often, docs[site].eqNullSafe(often["site_key"]), "left").drop("site_key")
 
 

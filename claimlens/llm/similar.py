@@ -34,6 +34,8 @@ from claimlens.plans.workspace import WorkTables
 
 # A shingle takes part in the screening when its hash is in the lowest 2**62 of 2**64.
 SCREENED = np.uint64(1 << 62)
+# Document ids (8 bytes each) that may be sent to every executor.
+MOST_BROADCAST = 4_000_000
 
 
 def _allowed(n: str, percent: int) -> Column:
@@ -141,22 +143,28 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column:
     """
     work = WorkTables(docs.sparkSession, "similar")
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    seen = work.keep(_hash_sets(docs, size, whole=False).withColumn("row", F.monotonically_increasing_id()), "screened")
+    screened = work.keep(_hash_sets(docs, size, whole=False).withColumn("row", F.monotonically_increasing_id()), "screened")
+    seen = work.keep(screened.drop("shingles"), "seen")
 
     single = (
-        seen.select("row", F.explode("shingles").alias("s"))
+        screened.select("row", F.explode("shingles").alias("s"))
         .groupBy("s")
         .agg(F.min("row").alias("row"), F.max("row").alias("other"))
         .where("row = other")
         .groupBy("row")
         .agg(F.count("*").alias("single"))
     )
-    hopeful = seen.drop("shingles").join(single, "row", "left").where(F.coalesce("single", F.lit(0)) <= _allowed("n", percent)).where("n > 0")
+    hopeful = seen.join(single, "row", "left").where(F.coalesce("single", F.lit(0)) <= _allowed("n", percent)).where("n > 0")
     # One document stands for its class, and the class has the number c.
     classes = hopeful.groupBy("k1", "k2").agg(F.min(F.struct("id", "row")).alias("first"))
     classes = work.keep(classes.select("k1", "k2", F.col("first.id").alias("id"), F.col("first.row").alias("c")), "classes")
 
-    chosen = docs.join(classes.select(F.col("id").alias("wanted")).distinct(), F.expr("id <=> wanted"), "left_semi")
+    work.release(screened)
+
+    wanted = classes.select(F.col("id").alias("wanted")).distinct()
+    if classes.count() <= MOST_BROADCAST:
+        wanted = F.broadcast(wanted)  # else both sides are shuffled by id
+    chosen = docs.join(wanted, F.expr("id <=> wanted"), "left_semi")
     sets = _hash_sets(chosen, size, whole=True).drop("id").join(classes.select("k1", "k2", "c"), ["k1", "k2"])
     sets = work.keep(sets.select("c", "n", "shingles").dropDuplicates(["c"]), "sets")
     prefixes, postings = _postings(sets, percent, work)
