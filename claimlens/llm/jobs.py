@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import line_dedup, mixing, packing, quality_rules, similar
+from claimlens.llm import fingerprints, licenses, line_dedup, mixing, packing, passages, quality_model, quality_rules, similar, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +50,28 @@ def drop_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their 4-word shingles."""
     return similar.similar_groups(_table(spark, folder, "documents"), size=4, percent=85)
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of edited copies, with their likeness."""
+    return fingerprints.fingerprints(_table(spark, folder, "documents"))
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.license_scan(_table(spark, folder, "documents"))
+
+
+def drop_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the long passages that an earlier one has."""
+    return passages.drop_repeated_passages(_table(spark, folder, "documents"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document."""
+    return quality_model.score_quality(_table(spark, folder, "documents"))
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document under a unigram reading of a public vocabulary."""
+    return token_counts.count_tokens(_table(spark, folder, "documents"), "file://" + vocabulary("piece_bpe_32k.model"))
