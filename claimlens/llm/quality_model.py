@@ -21,42 +21,54 @@ FEATURES = 1024
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&<>|!"))
 _UPPER = np.isin(np.arange(256), np.arange(65, 91))
 _LETTER = _UPPER | np.isin(np.arange(256), np.arange(97, 123)) | (np.arange(256) >= 128)
+_PROSE = _LETTER | np.isin(np.arange(256), list(b" \n.,;:'-0123456789"))
 GOOD, NONE, BAD = 2, 1, 0
+LABELLERS = 6
 
 
-def _vote(value: np.ndarray, good: float, bad: float) -> np.ndarray:
-    """Good at or below ``good``, bad at or above ``bad``, else no vote."""
-    return np.where(value <= good, GOOD, np.where(value >= bad, BAD, NONE))
+def _vote(value: np.ndarray, bad: float, good: float = -np.inf) -> np.ndarray:
+    """Bad from ``bad`` on, good up to ``good``, else no vote."""
+    return np.where(value >= bad, BAD, np.where(value <= good, GOOD, NONE))
+
+
+def _twins(word: np.ndarray, _: np.ndarray, of_row: np.ndarray) -> np.ndarray:
+    """The share of words equal to the one before."""
+    same = np.concatenate([[0, 0], np.cumsum(word[1:] == word[:-1])])[: len(word) + 1]
+    return np.diff(same[of_row]) / np.maximum(np.diff(of_row), 1)
 
 
 def votes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One row of votes per text."""
+    """One row of votes per text: on symbols per word, bytes that prose rarely has, capital
+    letters, words said twice in a row, repeated 4-word windows, and very short texts.
+    The absence of a single defect says little, so only the first two can vote good."""
     count = lambda kind: np.diff(np.concatenate([[0], np.cumsum(kind[data])])[starts])
     word, _, of_row = hashing.words(data, starts)
     n = np.maximum(np.diff(of_row), 1)
-    twins = np.concatenate([[0, 0], np.cumsum(word[1:] == word[:-1])])[: len(word) + 1]
     every = hashing.windows(word, 4)
-    again = [1 - len(np.unique(every[a : b - 3])) / max(1, b - 3 - a) if b - a > 4 else 0.0 for a, b in zip(of_row[:-1], of_row[1:], strict=True)]
+    again = [1 - len(np.unique(every[a : b - 3])) / (b - 3 - a) if b - a > 4 else 0.0 for a, b in zip(of_row[:-1], of_row[1:], strict=True)]
     return np.stack(
         [
-            _vote(count(_SYMBOL) / n, 0.1, 0.4),
-            _vote(count(_UPPER) / np.maximum(count(_LETTER), 1), 0.2, 0.5),
-            _vote(np.diff(twins[of_row]) / n, 0.05, 0.3),
-            _vote(np.array(again), 0.15, 0.4),
-            _vote(-np.diff(of_row), -50, -5),
+            _vote(count(_SYMBOL) / n, 0.4, 0.1),
+            _vote(count(~_PROSE) / np.maximum(np.diff(starts), 1), 0.05, 0.01),
+            _vote(count(_UPPER) / np.maximum(count(_LETTER), 1), 0.5),
+            _vote(_twins(word, word, of_row), 0.3),
+            _vote(np.array(again), 0.4),
+            _vote(-np.diff(of_row), -4),
         ],
         axis=1,
     )
 
 
 def features(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Square roots of the shares of hashed byte pairs, one row per text."""
+    """Square roots of the shares of hashed byte pairs and of words said twice in a row,
+    one row per text."""
     row = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     pair = data[:-1].astype(np.int64) * 257 + data[1:]
     same = row[:-1] == row[1:]
     cell = row[:-1][same] * FEATURES + (pair[same] * 2654435761 >> 11) % FEATURES
     counts = np.bincount(cell, minlength=(len(starts) - 1) * FEATURES).reshape(-1, FEATURES)
-    return np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1))
+    shares = counts / np.maximum(counts.sum(1, keepdims=True), 1)
+    return np.sqrt(np.hstack([shares, _twins(*hashing.words(data, starts))[:, None]]))
 
 
 def reliability(patterns: np.ndarray, counts: np.ndarray, turns: int = 100) -> np.ndarray:
@@ -73,15 +85,13 @@ def reliability(patterns: np.ndarray, counts: np.ndarray, turns: int = 100) -> n
     return good
 
 
-def train(x: np.ndarray, y: np.ndarray, turns: int = 300) -> np.ndarray:
-    """Logistic weights, the last one constant, for labels between 0 and 1; both classes
-    weigh the same."""
+def train(x: np.ndarray, y: np.ndarray, turns: int = 500) -> np.ndarray:
+    """Logistic weights, the last one constant, for labels between 0 and 1."""
     x = np.hstack([x, np.ones((len(x), 1))])
-    weight = np.where(y >= 0.5, 0.5 / max(1, (y >= 0.5).sum()), 0.5 / max(1, (y < 0.5).sum()))
     w, speed = np.zeros(x.shape[1]), np.zeros(x.shape[1])
     for _ in range(turns):
-        slope = x.T @ (weight * (1 / (1 + np.exp(-x @ w)) - y)) + 1e-5 * w
-        speed = 0.9 * speed - 4.0 * slope
+        slope = x.T @ (1 / (1 + np.exp(-x @ w)) - y) / max(1, len(x)) + 1e-5 * w
+        speed = 0.9 * speed - 2.0 * slope
         w += speed
     return w
 
@@ -89,7 +99,7 @@ def train(x: np.ndarray, y: np.ndarray, turns: int = 300) -> np.ndarray:
 def _voting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, data, starts in hashing.chunks(batch.column(0)):
-            code = votes(data, starts) @ 3 ** np.arange(5)
+            code = votes(data, starts) @ 3 ** np.arange(LABELLERS)
             yield pa.RecordBatch.from_arrays([pa.array(code, pa.int64())], names=["pattern"])
 
 
@@ -97,7 +107,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, data, starts in hashing.chunks(batch.column(0)):
             x = features(data, starts).astype("<f4")
-            code = votes(data, starts) @ 3 ** np.arange(5)
+            code = votes(data, starts) @ 3 ** np.arange(LABELLERS)
             yield pa.RecordBatch.from_arrays([pa.array(code, pa.int64()), pa.array([r.tobytes() for r in x], pa.binary())], names=["pattern", "x"])
 
 
@@ -110,16 +120,16 @@ def score_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     columns are ignored; an empty table gives no rows.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    counted = docs.select("text").mapInArrow(_voting, "pattern long").groupBy("pattern").count().collect()  # at most 3**5 rows
+    counted = docs.select("text").mapInArrow(_voting, "pattern long").groupBy("pattern").count().collect()  # at most 3**6 rows
     codes = np.array([r["pattern"] for r in counted], dtype=np.int64)
-    patterns = codes[:, None] // 3 ** np.arange(5) % 3
+    patterns = codes[:, None] // 3 ** np.arange(LABELLERS) % 3
     good = dict(zip(codes.tolist(), reliability(patterns, np.array([r["count"] for r in counted], float)).tolist(), strict=True))
 
     total = sum(r["count"] for r in counted)
     share = min(1.0, most_examples / max(1, total))
     drawn = docs.where(F.abs(F.xxhash64("text") % 1_000_000) < share * 1_000_000).select("text")
     drawn = drawn.mapInArrow(_examples, "pattern long, x binary").limit(most_examples).collect()
-    x = np.frombuffer(b"".join(r["x"] for r in drawn), "<f4").reshape(-1, FEATURES)
+    x = np.frombuffer(b"".join(r["x"] for r in drawn), "<f4").reshape(-1, FEATURES + 1)
     w = train(x, np.array([good[r["pattern"]] for r in drawn], float))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
