@@ -3,7 +3,8 @@
 Rates and averages are rounded half away from zero on the *exact* ratio of two integers,
 so the result never depends on floating-point ties or on the order of a sum.  For a
 numerator ``n`` and a positive denominator ``d`` the rounded value at ``p`` places is
-``sign(n) * ((2 * |n| * 10^p + d) div (2 * d)) / 10^p``, computed in 64-bit integers.
+``sign(n) * ((2 * |n| * 10^p + d) div (2 * d)) / 10^p``, computed in 38-digit
+integers, so totals of any real size fit.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from claimlens.schemas import MONEY
 
 
+WHOLE = "decimal(38,0)"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -28,10 +32,10 @@ def round_ratio(
 
     A zero or NULL denominator gives ``zero_value`` (NULL by default).
     """
-    n = _col(numerator).cast("long")
-    d = _col(denominator).cast("long")
+    n = _col(numerator).cast(WHOLE)
+    d = _col(denominator).cast(WHOLE)
     scale = 10**places
-    magnitude = F.call_function("div", F.abs(n) * (2 * scale) + d, d * 2)
+    magnitude = F.call_function("div", F.abs(n) * (2 * scale) + d, d + d)
     rounded = (F.signum(n) * magnitude).cast("double") / F.lit(float(scale))
     fallback = F.lit(zero_value).cast("double")
     return F.when(d.isNull() | (d == 0), fallback).otherwise(rounded)
@@ -53,11 +57,6 @@ def count_if(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.lit(1)).otherwise(F.lit(0))), F.lit(0)).cast("long")
 
 
-def sum_if(value: Column | str, condition: Column) -> Column:
-    """Sum of ``value`` over rows where ``condition`` is true; NULL when none."""
-    return F.sum(F.when(condition, _col(value)))
-
-
 def zero_money(c: Column) -> Column:
     """A money sum that reads 0.00 instead of NULL over no rows."""
     return F.coalesce(c, F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)")

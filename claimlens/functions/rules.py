@@ -20,11 +20,13 @@ DUPLICATE_CARC = "18"
 
 @dataclass(frozen=True)
 class Rule:
-    """A named root cause, the sentence that explains it, and its condition."""
+    """A named root cause, the sentence that explains it, its condition, and whether the
+    condition reads ``is_repeat``."""
 
     name: str
     reason: str
     condition: Callable[[], Column]
+    reads_repeats: bool = False
 
 
 def duplicate_claim() -> Column:
@@ -57,6 +59,7 @@ DEFAULT_RULES: tuple[Rule, ...] = (
         "duplicate_claim",
         "Attribute-identical to another claim for the same patient, payer, procedure and service date, or payer says duplicate (CARC 18)",
         duplicate_claim,
+        reads_repeats=True,
     ),
     Rule("coverage_termed", "Service date after the member coverage end date", coverage_termed),
     Rule("timely_filing", "Submission lag exceeds the payer filing limit", timely_filing),

@@ -74,7 +74,8 @@ def explain_causes(detected: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES)
 def rule_hits(denials: DataFrame, repeat_ids: DataFrame, name: str, rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
     """The denials on which one rule holds, whatever the other rules say."""
     rule = rule_by_name(name, rules)
-    return mark_repeats(denials, repeat_ids).where(holds(rule.condition())).select(*RULE_HIT_COLUMNS)
+    marked = mark_repeats(denials, repeat_ids) if rule.reads_repeats else denials
+    return marked.where(holds(rule.condition())).select(*RULE_HIT_COLUMNS)
 
 
 def rule_overlap(denials: DataFrame, repeat_ids: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:

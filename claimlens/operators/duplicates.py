@@ -4,20 +4,14 @@ A duplicate group is the staged claims sharing patient, payer, procedure and ser
 date (NULLs group together).  Within a group the rows are ordered by submission date,
 NULLs last, then claim id; the first row is the original and every other row a repeat.
 
-The groups are found with two partial aggregations rather than one window over each
-group, so that a hot group (a placeholder patient, say) is pre-aggregated on the map side
-instead of landing whole in one task:
-
-1. per (group, claim_id): rows and the claim's earliest order key;
-2. per group: total rows and the first (original) claim.
-
-A claim is a repeat in its group unless it is the original *and* has a single row there,
-so the answer follows from joining step 1 to the multi-row groups of step 2.
+Rows are first counted per group and claim id, then per group, both combined before
+their shuffle.  Only groups of two or more rows, a few percent of the claims, are then
+ordered to tell the original from its repeats.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GROUP_KEYS = ("patient_id", "payer_id", "cpt_code", "service_date")
@@ -74,24 +68,11 @@ def duplicate_claims(stg_claims: DataFrame) -> DataFrame:
     usually paid, so ranking only denials would mistake repeats for originals.
     """
     per_claim = _per_claim(stg_claims)
-    multi = (
-        _per_group(per_claim)
-        .where(F.col("claim_rows") >= 2)
-        .select(
-            *[F.col(k).alias(f"g_{k}") for k in GROUP_KEYS],
-            F.col("original.key").alias("original_key"),
-            F.col("original.claim_id").alias("original_claim_id"),
-        )
-    )
-    cond = [per_claim[k].eqNullSafe(multi[f"g_{k}"]) for k in GROUP_KEYS]
-    joined = per_claim.join(multi, cond, "inner")
-    # The original is the one claim whose earliest key and id are the group's first; it
-    # is a repeat only when it has a second row.  Comparing the key as well as the id
-    # keeps both sides of the join on the same per-claim aggregate, which Spark then
-    # computes once and reuses.
-    is_original = (F.col("first_key") == F.col("original_key")) & (F.col("claim_id") == F.col("original_claim_id"))
-    repeats = joined.where(~(is_original & (F.col("claim_rows") == 1)))
-    return repeats.select("claim_id").distinct()
+    groups = per_claim.groupBy(*GROUP_KEYS).agg(F.sum("claim_rows").alias("group_rows")).where("group_rows >= 2")
+    groups = groups.select(*[F.col(k).alias(f"g_{k}") for k in GROUP_KEYS])
+    shared = per_claim.join(groups, [per_claim[k].eqNullSafe(groups[f"g_{k}"]) for k in GROUP_KEYS])
+    place = F.row_number().over(Window.partitionBy(*GROUP_KEYS).orderBy("first_key", "claim_id"))
+    return shared.withColumn("place", place).where("place > 1 or claim_rows > 1").select("claim_id").distinct()
 
 
 def group_originals(stg_claims: DataFrame) -> DataFrame:

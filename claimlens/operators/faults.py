@@ -5,7 +5,7 @@ same under any partitioning or row order and differ between seeds.  Nothing is s
 globally: an exact share of claims is picked as the claims with the smallest hashes,
 found from per-bucket counts, and donors for repeat submissions are numbered through
 per-bucket offsets.  Lookup choices (an auth-required department, a modifier-required
-procedure, a diagnosis code) come from the size-checked lookups.
+procedure, a diagnosis code) join the numbered lookup rows.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from claimlens.functions.numeric import money
 from claimlens.operators.scoring import USUAL_CARC
 from claimlens.operators.staging import STAGED_CLAIM_COLUMNS, STAGED_REMIT_COLUMNS
 from claimlens.schemas import CAUSES
-from claimlens.sources.feeds import MAX_LOOKUP_ROWS, Dimensions
+from claimlens.sources.feeds import Dimensions
 
 # Reason code a payer sends instead of the usual one, per fault class (the noisy share).
 NOISY_CARC = {
@@ -55,11 +55,9 @@ def _literal_array(values: list[str]) -> Column:
     return F.array(*[F.lit(v) for v in values])
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_LOOKUP_ROWS + 1).collect()
-    if len(rows) > MAX_LOOKUP_ROWS:
-        raise ValueError(f"{what} has more than {MAX_LOOKUP_ROWS} rows")
-    return rows
+def _numbered(values: DataFrame, order: str) -> DataFrame:
+    """A lookup's rows with ``_index`` from 0 in the order of a unique column."""
+    return values.withColumn("_index", F.row_number().over(Window.orderBy(order)).cast("long") - 1)
 
 
 def assign_faults(claims: DataFrame, rate: float = 0.12, seed: int = 42) -> DataFrame:
@@ -119,44 +117,39 @@ def inject_faults(stg_claims: DataFrame, labels: DataFrame, dims: Dimensions, se
     for another procedure; missing_modifier moves it to a modifier-required procedure,
     redraws a valid diagnosis and blanks the modifier.
     """
-    auth_depts = sorted(
-        r["department_id"] for r in _bounded_rows(dims.departments.where(F.col("auth_required")).select("department_id"), "departments")
-    )
-    modifier_cpts = sorted(
-        r["cpt_code"]
-        for r in _bounded_rows(
-            dims.procedures.where(F.col("modifier_required") & (F.size(F.array_compact("valid_dx")) > 0)).select("cpt_code"),
-            "procedures",
-        )
-    )
-    all_codes = sorted(r["icd10_code"] for r in _bounded_rows(dims.dx_pairs.select("icd10_code").distinct(), "diagnosis codes"))
-    if not auth_depts or not modifier_cpts:
+    departments = _numbered(dims.departments.where("auth_required").select("department_id", "department_name", "auth_required"), "department_id")
+    listed = dims.procedures.where(F.col("modifier_required") & (F.size(F.array_compact("valid_dx")) > 0))
+    procedures = _numbered(listed.select("cpt_code", "cpt_desc", "modifier_required", "valid_dx"), "cpt_code")
+    codes = _numbered(dims.dx_pairs.select("icd10_code").distinct(), "icd10_code")
+    n_departments, n_procedures, n_codes = departments.count(), procedures.count(), codes.count()
+    if not n_departments or not n_procedures:
         raise ValueError("lookups offer no auth-required department or no modifier-required procedure")
 
     err = F.col("injected_error")
     x = stg_claims.join(labels.select("claim_id", "injected_error"), "claim_id", "left")
-    dept = F.when(
-        err == "missing_auth",
-        F.element_at(_literal_array(auth_depts), (pick_index(seed, "department", len(auth_depts)) + 1).cast("int")),
-    ).otherwise(F.col("department_id"))
-    cpt = F.when(
-        err == "missing_modifier",
-        F.element_at(_literal_array(modifier_cpts), (pick_index(seed, "procedure", len(modifier_cpts)) + 1).cast("int")),
-    ).otherwise(F.col("cpt_code"))
-    moved = x.withColumns({"department_id": dept, "cpt_code": cpt}).drop(
-        "department_name", "auth_required", "cpt_desc", "modifier_required"
-    )
-    departments = dims.side("departments").select("department_id", "department_name", "auth_required")
-    procedures = dims.side("procedures").select("cpt_code", "cpt_desc", "modifier_required", "valid_dx")
-    y = moved.join(departments, "department_id", "inner").join(procedures, "cpt_code", "inner")
+    columns = x.columns
+
+    # Only claims with the fault in question meet the lookup it draws from.
+    drawn = x.where(err == "missing_auth").withColumn("_index", pick_index(seed, "department", n_departments))
+    no_auth = drawn.drop("department_id", "department_name", "auth_required").join(departments, "_index").select(*columns)
 
-    outside = F.array_except(_literal_array(all_codes), F.coalesce(F.col("valid_dx"), F.array()))
+    drawn = x.where(err == "missing_modifier").withColumn("_index", pick_index(seed, "procedure", n_procedures))
+    drawn = drawn.drop("cpt_code", "cpt_desc", "modifier_required").join(procedures, "_index")
     allowed = F.array_distinct(F.array_compact("valid_dx"))
-    icd = (
-        F.when(err == "invalid_dx_pair", F.element_at(outside, (pick_index(seed, "bad-dx", F.size(outside)) + 1).cast("int")))
-        .when(err == "missing_modifier", F.element_at(allowed, (pick_index(seed, "good-dx", F.size(allowed)) + 1).cast("int")))
-        .otherwise(F.col("icd10_code"))
-    )
+    good = F.element_at(allowed, (pick_index(seed, "good-dx", F.size(allowed)) + 1).cast("int"))
+    no_modifier = drawn.withColumn("icd10_code", good).select(*columns)
+
+    # A wrong diagnosis is drawn among all codes but the procedure's own: the draw steps
+    # past the places of those in the numbered list.
+    own = dims.dx_pairs.join(codes, "icd10_code").groupBy("cpt_code").agg(F.sort_array(F.collect_list("_index")).alias("_own"))
+    drawn = x.where(err == "invalid_dx_pair").drop("icd10_code").join(own, "cpt_code", "left")
+    places = F.coalesce("_own", F.array().cast("array<bigint>"))
+    drawn = drawn.withColumn("_own", places).withColumn("_draw", pick_index(seed, "bad-dx", F.lit(n_codes) - F.size("_own")))
+    passed = F.size(F.filter("_own", lambda p, i: p - i <= F.col("_draw")))
+    wrong_dx = drawn.withColumn("_index", F.col("_draw") + passed).join(codes, "_index", "left").select(*columns)
+
+    rest = x.where(err.isNull() | ~err.isin("missing_auth", "missing_modifier", "invalid_dx_pair"))
+    y = rest.unionByName(no_auth).unionByName(no_modifier).unionByName(wrong_dx)
     late_by = F.col("filing_limit_days") + F.lit(5) + F.pmod(draw(seed, "late"), F.lit(85))
     submitted = F.when(err == "timely_filing", F.date_add("service_date", late_by.cast("int"))).otherwise(
         F.col("submission_date")
@@ -166,7 +159,6 @@ def inject_faults(stg_claims: DataFrame, labels: DataFrame, dims: Dimensions, se
     ).otherwise(F.col("coverage_end_date"))
     planted = y.withColumns(
         {
-            "icd10_code": icd,
             "modifier": F.when(err == "missing_modifier", F.lit(None).cast("string")).otherwise(F.col("modifier")),
             "auth_number": F.when(err == "missing_auth", F.lit(None).cast("string")).otherwise(F.col("auth_number")),
             "submission_date": submitted,
@@ -260,6 +252,9 @@ def deny_injected(
     submission date.  Other remits are unchanged.  All inputs are co-partitioned on
     ``claim_id``, so the three joins share one shuffle per input."""
     faults = labels.where(F.col("injected_error").isNotNull()).select("claim_id", "injected_error")
+    # Only labelled claims matter, so the others leave before the totals per claim.
+    planted_claims = planted_claims.join(faults, "claim_id", "left_semi")
+    original_claims = original_claims.join(faults, "claim_id", "left_semi")
     planted = planted_claims.groupBy("claim_id").agg(
         F.min(F.struct("payer_id", "billed_amount", "submission_date")).alias("_planted")
     )

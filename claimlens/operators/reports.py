@@ -102,19 +102,14 @@ def cause_decomposition(detected: DataFrame) -> DataFrame:
     """Preventable claims and dollars at four levels: total (0), cause (1), cause and
     payer (2), cause, payer and department (3).  Columns above the level are NULL."""
     keys = ["detected_cause", "payer_name", "department_name"]
-    rolled = detected.rollup(*keys).agg(
+    cells = detected.groupBy(*keys).agg(F.count("*").alias("n"), F.sum("denied_amount").cast(DOLLARS).alias("dollars"))
+    # An empty cell keeps the total in place when there are no detections.
+    empty = detected.sparkSession.range(1).select(*[F.lit(None).cast("string").alias(k) for k in keys], F.lit(0).cast("long").alias("n"), F.lit(None).cast(DOLLARS).alias("dollars"))
+    rolled = cells.unionByName(empty).rollup(*keys).agg(
         F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("preventable_claims"),
-        F.sum("denied_amount").cast(DOLLARS).alias("preventable_dollars"),
+        F.sum("n").alias("preventable_claims"),
+        F.sum("dollars").cast(DOLLARS).alias("preventable_dollars"),
     )
-    level = F.when(F.col("_gid") == 0, 3).when(F.col("_gid") == 1, 2).when(F.col("_gid") == 3, 1)
-    detail = rolled.where(F.col("_gid") != 7).select(level.cast("long").alias("level"), *keys, "preventable_claims", "preventable_dollars")
-    total = detected.agg(
-        F.count(F.lit(1)).alias("preventable_claims"), F.sum("denied_amount").cast(DOLLARS).alias("preventable_dollars")
-    ).select(
-        F.lit(0).cast("long").alias("level"),
-        *[F.lit(None).cast("string").alias(k) for k in keys],
-        "preventable_claims",
-        "preventable_dollars",
-    )
-    return total.unionByName(detail)
+    level = F.when(F.col("_gid") == 7, 0).when(F.col("_gid") == 3, 1).when(F.col("_gid") == 1, 2).otherwise(3)
+    real = rolled.where((F.col("_gid") == 7) | (F.col("preventable_claims") > 0))
+    return real.select(level.cast("long").alias("level"), *keys, "preventable_claims", "preventable_dollars")

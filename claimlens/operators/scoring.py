@@ -74,7 +74,7 @@ def scorecard(counts: DataFrame) -> DataFrame:
     tp, fp, fn = F.col("true_positives"), F.col("false_positives"), F.col("false_negatives")
 
     def cents(c: str):
-        return (F.col(c) * 100).cast("long")
+        return (F.col(c) * 100).cast("decimal(38,0)")
 
     return counts.select(
         "true_positives",

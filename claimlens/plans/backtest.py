@@ -36,6 +36,7 @@ def fault_backtest(
     labels = spark.read.parquet(f"{base}/planted_labels.parquet")
 
     planted = faults.inject_faults(stg_claims, labels, dims, seed=seed)
+    planted = sinks.write_table(planted, f"{base}/faulty_claims.parquet", "faulty_claims")
     planted = faults.inject_duplicates(planted, labels, orphan_rate=orphan_rate, seed=seed)
     planted = sinks.write_table(planted, f"{base}/planted_claims.parquet", "planted_claims")
     remits = faults.deny_injected(stg_remits, stg_claims, planted, labels, dims, noise_rate=noise_rate, seed=seed)

@@ -17,11 +17,11 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators import detection, duplicates, marts, scoring, staging
-from claimlens.sources import sinks
+from claimlens.sources import feeds, sinks
 from claimlens.sources.layout import Load
 
 log = logging.getLogger(__name__)
@@ -50,15 +50,12 @@ def run(
     """Run the denial job on ``load`` and write its four tables under ``out_dir``.
 
     Independent writes are submitted together (the denial facts, the mart and the repeat
-    claim ids; then the surface and the detections) so their stages share the executors;
-    the flagged totals are observed while the detections are written, with no extra
-    pass.
+    claim ids; then the surface and the detections) so their stages share the executors.
+    The written tables are also temporary views under their names.
     """
-    claims_seen, remits_seen = Observation("claims_read"), Observation("remits_read")
-    flagged = Observation("flagged")
     dims = load.dimensions(spark)
-    claims = load.claims_df(spark, claims_seen)
-    remits = load.remits_df(spark, remits_seen)
+    claims = load.claims_df(spark)
+    remits = load.remits_df(spark)
     stg_claims = staging.stage_claims(claims, dims)
     stg_remits = staging.stage_remits(remits, dims)
 
@@ -76,15 +73,12 @@ def run(
         )
         denials = denials_job.result()
         surface_job = pool.submit(write, "fct_leakage", marts.leakage_surface(denials))
-        detections = detection.detect_leakage(denials, repeats_job.result()).observe(
-            flagged, F.count(F.lit(1)).alias("claims"), F.sum("denied_amount").alias("dollars")
-        )
-        detected_job = pool.submit(write, "detected_leakage", detections)
+        detected_job = pool.submit(write, "detected_leakage", detection.detect_leakage(denials, repeats_job.result()))
         mart, surface, detected = mart_job.result(), surface_job.result(), detected_job.result()
 
-    input_rows = {"claims": claims_seen.get["rows"], "remits": remits_seen.get["rows"]}
-    log.info("inputs read: %s", input_rows)
-    totals = flagged.get
+    sinks.publish_views({"fct_denials": denials, "fct_leakage": surface, "mart_rcm_kpis": mart, "detected_leakage": detected})
+    input_rows = {"claims": feeds.count_rows(claims, "claims"), "remits": feeds.count_rows(remits, "remits")}
+    totals = detected.agg(F.count("*").alias("claims"), F.sum("denied_amount").alias("dollars")).first()
     log.info("detection complete: %d flagged claims, %s flagged dollars", totals["claims"], totals["dollars"] or 0)
     patterns = marts.leakage_patterns(detected, min_dollars, min_claims)
     for row in marts.top_patterns(patterns, 10).collect():

@@ -25,8 +25,8 @@ from claimlens.operators import (
     staging,
 )
 from claimlens.plans import backtest, denial_run as run_module
-from claimlens.plans.workspace import run_folder
-from claimlens.sources import sinks
+from claimlens.plans.workspace import WorkTables, run_folder
+from claimlens.sources import feeds, sinks
 from claimlens.sources.layout import Load
 
 
@@ -91,16 +91,16 @@ class Context:
 
 
 class WrittenContext(Context):
-    """A context whose staged feeds, denial facts and repeat ids are written once under
-    ``out`` and read back.  Reports made of many checks start from those files instead of
+    """A context whose staged feeds, denial facts and repeat ids are written once as work
+    tables and read back.  Reports made of many checks start from those files instead of
     re-reading and re-joining the raw feeds in every branch of their plan."""
 
-    def __init__(self, spark: SparkSession, folder: str, out: str):
+    def __init__(self, spark: SparkSession, folder: str, name: str):
         super().__init__(spark, folder)
-        self.out = out
+        self.work = WorkTables(spark, name)
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        return sinks.write_table(df, f"{self.out}/{name}.parquet", name)
+        return self.work.keep(df, name)
 
     @cached_property
     def stg_claims(self) -> DataFrame:
@@ -130,11 +130,17 @@ class WrittenContext(Context):
 
 
 def load_raw_claims(spark: SparkSession, folder: str) -> DataFrame:
-    return Context(spark, folder).claims
+    """The claims feed; logs the number of rows."""
+    claims = Context(spark, folder).claims
+    feeds.count_rows(claims, "claims")
+    return claims
 
 
 def load_raw_remits(spark: SparkSession, folder: str) -> DataFrame:
-    return Context(spark, folder).remits
+    """The remittance feed; logs the number of rows."""
+    remits = Context(spark, folder).remits
+    feeds.count_rows(remits, "remits")
+    return remits
 
 
 def load_fault_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,8 +399,8 @@ def check_denials_only(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    ctx = WrittenContext(spark, folder, run_folder(spark, "check_reconciliation")).written()
-    return quality.check_reconciliation(ctx.claims, ctx.denials, ctx.surface, ctx.mart, ctx.detected, ctx.counts)
+    ctx = WrittenContext(spark, folder, "check_reconciliation").written()
+    return ctx.work.result(quality.check_reconciliation(ctx.claims, ctx.denials, ctx.surface, ctx.mart, ctx.detected, ctx.counts))
 
 
 def check_kpi_complement(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,8 +408,8 @@ def check_kpi_complement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_detections(spark: SparkSession, folder: str) -> DataFrame:
-    ctx = WrittenContext(spark, folder, run_folder(spark, "check_detections")).written()
-    return quality.check_detections(ctx.detected, ctx.stg_claims)
+    ctx = WrittenContext(spark, folder, "check_detections").written()
+    return ctx.work.result(quality.check_detections(ctx.detected, ctx.stg_claims))
 
 
 def check_payment_band(spark: SparkSession, folder: str) -> DataFrame:
@@ -416,8 +422,8 @@ def check_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    ctx = WrittenContext(spark, folder, run_folder(spark, "quality_report")).written()
-    return quality.quality_report(
+    ctx = WrittenContext(spark, folder, "quality_report").written()
+    report = quality.quality_report(
         [
             quality.check_one_to_one(ctx.stg_claims, ctx.stg_remits),
             quality.check_denials_only(ctx.denials, ctx.stg_remits),
@@ -428,6 +434,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
             quality.check_labels(ctx.stg_claims, ctx.dims, ctx.remits, ctx.labels),
         ]
     )
+    return ctx.work.result(report)
 
 
 def remit_claim_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -447,25 +454,39 @@ def assign_faults(spark: SparkSession, folder: str) -> DataFrame:
     return faults.assign_faults(Context(spark, folder).claims, rate=0.12, seed=42)
 
 
+class Planted(Context):
+    """Labels and claims with planted faults, each written once for the steps after it."""
+
+    def __init__(self, spark: SparkSession, folder: str, name: str):
+        super().__init__(spark, folder)
+        self.work = WorkTables(spark, name)
+
+    @cached_property
+    def drawn(self) -> DataFrame:
+        return self.work.keep(faults.assign_faults(self.claims, rate=0.12, seed=42), "labels")
+
+    @cached_property
+    def faulty(self) -> DataFrame:
+        return self.work.keep(faults.inject_faults(self.stg_claims, self.drawn, self.dims, seed=42), "faulty")
+
+    @cached_property
+    def copied(self) -> DataFrame:
+        return self.work.keep(faults.inject_duplicates(self.faulty, self.drawn, orphan_rate=0.15, seed=42), "copied")
+
+
 def inject_faults(spark: SparkSession, folder: str) -> DataFrame:
-    ctx = Context(spark, folder)
-    labels = faults.assign_faults(ctx.claims, rate=0.12, seed=42)
-    return faults.inject_faults(ctx.stg_claims, labels, ctx.dims, seed=42)
+    ctx = Planted(spark, folder, "inject_faults")
+    return ctx.work.result(ctx.faulty)
 
 
 def inject_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    ctx = Context(spark, folder)
-    labels = faults.assign_faults(ctx.claims, rate=0.12, seed=42)
-    planted = faults.inject_faults(ctx.stg_claims, labels, ctx.dims, seed=42)
-    return faults.inject_duplicates(planted, labels, orphan_rate=0.15, seed=42)
+    ctx = Planted(spark, folder, "inject_duplicates")
+    return ctx.work.result(ctx.copied)
 
 
 def deny_injected(spark: SparkSession, folder: str) -> DataFrame:
-    ctx = Context(spark, folder)
-    labels = faults.assign_faults(ctx.claims, rate=0.12, seed=42)
-    planted = faults.inject_faults(ctx.stg_claims, labels, ctx.dims, seed=42)
-    copied = faults.inject_duplicates(planted, labels, orphan_rate=0.15, seed=42)
-    return faults.deny_injected(ctx.stg_remits, ctx.stg_claims, copied, labels, ctx.dims, noise_rate=0.2, seed=42)
+    ctx = Planted(spark, folder, "deny_injected")
+    return ctx.work.result(faults.deny_injected(ctx.stg_remits, ctx.stg_claims, ctx.copied, ctx.drawn, ctx.dims, noise_rate=0.2, seed=42))
 
 
 def fault_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,10 +22,6 @@ from claimlens import schemas
 
 log = logging.getLogger(__name__)
 
-# Largest lookup, in rows, that fault injection reads to the driver to draw from.
-MAX_LOOKUP_ROWS = 200_000
-
-
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
@@ -51,25 +47,21 @@ def conform(df: DataFrame, schema: T.StructType, required: tuple[str, ...], what
     return df.select(*cols)
 
 
-def _observed(df: DataFrame, observation: Observation | None) -> DataFrame:
-    if observation is None:
-        return df
-    return df.observe(observation, F.count(F.lit(1)).alias("rows"))
-
+def count_rows(feed: DataFrame, name: str) -> int:
+    """Count and log a feed's rows.  No column is read: Parquet keeps the counts."""
+    rows = feed.count()
+    log.info("%s: %d rows read", name, rows)
+    return rows
 
-def read_claims(spark: SparkSession, path: str, observation: Observation | None = None) -> DataFrame:
-    """The claims feed with its sixteen declared columns, every row kept.
 
-    Pass an ``Observation`` to learn the number of rows read once an action has run.
-    """
-    df = conform(_read_parquet(spark, path), schemas.CLAIMS_SCHEMA, schemas.CLAIMS_REQUIRED, f"claims at {path}")
-    return _observed(df, observation)
+def read_claims(spark: SparkSession, path: str) -> DataFrame:
+    """The claims feed with its sixteen declared columns, every row kept."""
+    return conform(_read_parquet(spark, path), schemas.CLAIMS_SCHEMA, schemas.CLAIMS_REQUIRED, f"claims at {path}")
 
 
-def read_remits(spark: SparkSession, path: str, observation: Observation | None = None) -> DataFrame:
+def read_remits(spark: SparkSession, path: str) -> DataFrame:
     """The remittance feed with its twelve declared columns, every row kept."""
-    df = conform(_read_parquet(spark, path), schemas.REMITS_SCHEMA, schemas.REMITS_REQUIRED, f"remits at {path}")
-    return _observed(df, observation)
+    return conform(_read_parquet(spark, path), schemas.REMITS_SCHEMA, schemas.REMITS_REQUIRED, f"remits at {path}")
 
 
 def read_labels(spark: SparkSession, path: str) -> DataFrame:

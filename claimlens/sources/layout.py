@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.sources import feeds
 
@@ -42,11 +42,11 @@ class Load:
     def dimensions(self, spark: SparkSession) -> feeds.Dimensions:
         return feeds.load_dimensions(spark, self.payers, self.departments, self.procedures, self.reason_codes)
 
-    def claims_df(self, spark: SparkSession, observation: Observation | None = None) -> DataFrame:
-        return feeds.read_claims(spark, self.claims, observation)
+    def claims_df(self, spark: SparkSession) -> DataFrame:
+        return feeds.read_claims(spark, self.claims)
 
-    def remits_df(self, spark: SparkSession, observation: Observation | None = None) -> DataFrame:
-        return feeds.read_remits(spark, self.remits, observation)
+    def remits_df(self, spark: SparkSession) -> DataFrame:
+        return feeds.read_remits(spark, self.remits)
 
     def labels_df(self, spark: SparkSession) -> DataFrame:
         return feeds.read_labels(spark, self.labels)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,14 +51,16 @@ def export_parquet(tables: dict[str, DataFrame | None], out_dir: str) -> dict[st
 
 
 def exported_tables(spark: SparkSession, export_dir: str) -> dict[str, DataFrame]:
-    """The exported tables found in ``export_dir``, in name order."""
+    """The exported tables found in ``export_dir``, in name order.  One that is there but
+    can't be read raises its error."""
     found = {}
     for name in sorted(EXPORTED_TABLES):
         path = f"{export_dir.rstrip('/')}/{name}.parquet"
         try:
             found[name] = spark.read.parquet(path)
-        except Exception:
-            continue
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
     if not found:
         raise FileNotFoundError(f"no exported tables in {export_dir}")
     return found
