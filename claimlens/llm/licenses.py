@@ -93,7 +93,7 @@ def template_matches(docs: DataFrame, least: float, templates: dict[str, str]) -
     return best.groupBy("row").agg(F.collect_set("best.label").alias("found"), F.max("best.share").alias("score"))
 
 
-def license_scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: float = 0.8, templates: dict[str, str] | None = None) -> DataFrame:
+def license_scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", least: float = 0.85, templates: dict[str, str] | None = None) -> DataFrame:
     """(doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score).
 
     n_base counts the places of the phrases, first_word and last_word are the first and

@@ -185,8 +185,8 @@ def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source",
     fresh = F.when(F.col("start") == F.lag("end").over(last), 0).otherwise(1)
     runs = parts.withColumn("fresh", fresh).withColumn("run", F.sum("fresh").over(last))
     runs = runs.groupBy("row", "turn", "run").agg(F.min("start").alias("_start"), F.max("end").alias("_end"))
-    runs = runs.join(sizes.select("row", "size"), "row").select("row", "_start", "_end", F.expr("_start = 0 and _end = size").alias("_whole"))
-    taken = stored.join(runs, F.col("_row") == F.col("row"))
+    runs = runs.join(sizes.select("row", "size"), "row").select(F.col("row").alias("_of_row"), "_start", "_end", F.expr("_start = 0 and _end = size").alias("_whole"))
+    taken = stored.join(runs, F.col("_row") == F.col("_of_row"))
     some = _cut(F.when(~F.col("_whole"), F.col(text)), "_start", "_end")
     columns = [F.when(F.col("_whole"), F.col(text)).otherwise(some).alias(c) if c == text else F.col(c) for c in docs.columns]
     return work.result(taken.select(*columns))

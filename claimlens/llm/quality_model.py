@@ -31,10 +31,15 @@ def _vote(value: np.ndarray, bad: float, good: float = -np.inf) -> np.ndarray:
     return np.where(value >= bad, BAD, np.where(value <= good, GOOD, NONE))
 
 
-def _twins(word: np.ndarray, _: np.ndarray, of_row: np.ndarray) -> np.ndarray:
-    """The share of words equal to the one before."""
+def _repeats(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text: its words, the share equal to the word before, and the share of 4-word
+    windows that are not new."""
+    word, _, of_row = hashing.words(data, starts)
+    n = np.diff(of_row)
     same = np.concatenate([[0, 0], np.cumsum(word[1:] == word[:-1])])[: len(word) + 1]
-    return np.diff(same[of_row]) / np.maximum(np.diff(of_row), 1)
+    every = hashing.windows(word, 4)
+    again = [1 - len(np.unique(every[a : b - 3])) / (b - 3 - a) if b - a > 4 else 0.0 for a, b in zip(of_row[:-1], of_row[1:], strict=True)]
+    return n, np.diff(same[of_row]) / np.maximum(n, 1), np.array(again)
 
 
 def votes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -42,38 +47,35 @@ def votes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     letters, words said twice in a row, repeated 4-word windows, and very short texts.
     The absence of a single defect says little, so only the first two can vote good."""
     count = lambda kind: np.diff(np.concatenate([[0], np.cumsum(kind[data])])[starts])
-    word, _, of_row = hashing.words(data, starts)
-    n = np.maximum(np.diff(of_row), 1)
-    every = hashing.windows(word, 4)
-    again = [1 - len(np.unique(every[a : b - 3])) / (b - 3 - a) if b - a > 4 else 0.0 for a, b in zip(of_row[:-1], of_row[1:], strict=True)]
+    n, twins, again = _repeats(data, starts)
     return np.stack(
         [
-            _vote(count(_SYMBOL) / n, 0.4, 0.1),
+            _vote(count(_SYMBOL) / np.maximum(n, 1), 0.4, 0.1),
             _vote(count(~_PROSE) / np.maximum(np.diff(starts), 1), 0.05, 0.01),
             _vote(count(_UPPER) / np.maximum(count(_LETTER), 1), 0.5),
-            _vote(_twins(word, word, of_row), 0.3),
-            _vote(np.array(again), 0.4),
-            _vote(-np.diff(of_row), -4),
+            _vote(twins, 0.3),
+            _vote(again, 0.4),
+            _vote(-n, -4),
         ],
         axis=1,
     )
 
 
 def features(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Square roots of the shares of hashed byte pairs and of words said twice in a row,
-    one row per text."""
+    """Square roots of the shares of hashed byte pairs, of words said twice in a row and of
+    repeated windows, one row per text."""
     row = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
     pair = data[:-1].astype(np.int64) * 257 + data[1:]
     same = row[:-1] == row[1:]
     cell = row[:-1][same] * FEATURES + (pair[same] * 2654435761 >> 11) % FEATURES
     counts = np.bincount(cell, minlength=(len(starts) - 1) * FEATURES).reshape(-1, FEATURES)
     shares = counts / np.maximum(counts.sum(1, keepdims=True), 1)
-    return np.sqrt(np.hstack([shares, _twins(*hashing.words(data, starts))[:, None]]))
+    return np.sqrt(np.column_stack([shares, *_repeats(data, starts)[1:]]))
 
 
 def reliability(patterns: np.ndarray, counts: np.ndarray, turns: int = 100) -> np.ndarray:
     """The probability that each vote pattern belongs to a good document."""
-    good = np.clip(0.5 + ((patterns == GOOD).sum(1) - 2 * (patterns == BAD).sum(1)) / (2 * patterns.shape[1]), 0.05, 0.95)
+    good = np.clip(0.5 + ((patterns == GOOD).sum(1) - 3 * (patterns == BAD).sum(1)) / (2 * patterns.shape[1]), 0.05, 0.95)
     for _ in range(turns):
         log = []
         for share in (good, 1 - good):
@@ -129,7 +131,7 @@ def score_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     share = min(1.0, most_examples / max(1, total))
     drawn = docs.where(F.abs(F.xxhash64("text") % 1_000_000) < share * 1_000_000).select("text")
     drawn = drawn.mapInArrow(_examples, "pattern long, x binary").limit(most_examples).collect()
-    x = np.frombuffer(b"".join(r["x"] for r in drawn), "<f4").reshape(-1, FEATURES + 1)
+    x = np.frombuffer(b"".join(r["x"] for r in drawn), "<f4").reshape(-1, FEATURES + 2)
     w = train(x, np.array([good[r["pattern"]] for r in drawn], float))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
