@@ -42,3 +42,9 @@ def test_ties_round_away_from_zero(spark):
 def test_zero_value_for_empty_denominator(spark):
     df = spark.range(1).select(round_ratio(F.lit(3), F.lit(0), 4, 0.0).alias("r"))
     assert df.first()["r"] == 0.0
+
+
+def test_totals_of_ten_quadrillion_dollars(spark):
+    cents = 10**18
+    df = spark.createDataFrame([(cents // 3, cents), (cents, cents)], "n long, d long")
+    assert [r["r"] for r in df.select(round_ratio("n", "d", 4).alias("r")).collect()] == [0.3333, 1.0]

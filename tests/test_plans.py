@@ -28,7 +28,12 @@ def test_scan_reads_only_needed_columns(spark, small_load):
 
 def test_denial_filter_is_pushed_to_the_remit_scan(spark, small_load):
     text = plan_of(jobs.denial_facts(spark, small_load))
-    assert "EqualTo(denial_flag,true)" in text or "denial_flag" in text.split("PushedFilters")[-1]
+    assert "EqualTo(denial_flag,true)" in text
+
+
+def test_rules_on_the_denial_itself_scan_claims_once(spark, small_load):
+    text = plan_of(jobs.rule_timely_filing(spark, small_load))
+    assert text.count("claims.parquet") == 1 and "Window" not in text
 
 
 def test_results_do_not_depend_on_partitioning(spark, small_load):

@@ -6,10 +6,10 @@ from __future__ import annotations
 import tempfile
 
 import pytest
-from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from claimlens.operators import quality
-from claimlens.plans import denial_run
+from claimlens.plans import denial_run, jobs
 from claimlens.plans.workspace import run_folder
 from claimlens.sources import feeds, sinks
 from claimlens.sources.layout import Load
@@ -30,13 +30,34 @@ def test_missing_column_fails(spark, small_load):
         feeds.read_claims(spark, f"{folder}/claims.parquet")
 
 
-def test_raw_claims_are_unchanged_and_counted(spark, small_load):
-    seen = Observation("rows_read")
-    df = feeds.read_claims(spark, f"{small_load}/claims.parquet", seen)
+def test_raw_claims_are_unchanged_and_counted(spark, small_load, caplog):
+    with caplog.at_level("INFO", logger="claimlens.sources.feeds"):
+        df = jobs.load_raw_claims(spark, small_load)
     raw = spark.read.parquet(f"{small_load}/claims.parquet")
     assert df.exceptAll(raw.select(*df.columns)).count() == 0
-    n = df.count()
-    assert seen.get["rows"] == n == raw.count()
+    assert f"claims: {raw.count()} rows read" in caplog.text
+
+
+@pytest.mark.parametrize("change", ["all paid", "no claims", "no remits"])
+def test_runs_without_denials(spark, small_load, change):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    claims, remits = (spark.read.parquet(f"{small_load}/{t}.parquet") for t in ("claims", "remits"))
+    claims = claims.limit(0) if change == "no claims" else claims
+    remits = remits.withColumn("denial_flag", F.lit(False)) if change == "all paid" else remits
+    claims.write.parquet(f"{folder}/claims.parquet")
+    (remits.limit(0) if change == "no remits" else remits).write.parquet(f"{folder}/remits.parquet")
+    load = Load(**{**Load.in_folder(small_load).__dict__, "claims": f"{folder}/claims.parquet", "remits": f"{folder}/remits.parquet"})
+    result = denial_run.run(spark, load, run_folder(spark, "test-empty"))
+    assert result.patterns.count() == 0 and spark.table("detected_leakage").count() == 0
+    assert result.input_rows == {"claims": claims.count(), "remits": 0 if change == "no remits" else remits.count()}
+
+
+def test_unreadable_export_raises(spark, small_load):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{out}/fct_denials.parquet", "w") as f:
+        f.write("not a table")
+    with pytest.raises(Exception, match="fct_denials|not a Parquet"):
+        sinks.exported_tables(spark, out)["fct_denials"].count()
 
 
 def test_label_columns_are_refused(spark):
