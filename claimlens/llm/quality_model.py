@@ -75,7 +75,7 @@ def features(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def reliability(patterns: np.ndarray, counts: np.ndarray, turns: int = 100) -> np.ndarray:
     """The probability that each vote pattern belongs to a good document."""
-    good = np.clip(0.5 + ((patterns == GOOD).sum(1) - 3 * (patterns == BAD).sum(1)) / (2 * patterns.shape[1]), 0.05, 0.95)
+    good = np.where((patterns == BAD).any(1), 0.1, 0.9)  # to start with, any defect counts
     for _ in range(turns):
         log = []
         for share in (good, 1 - good):
@@ -116,7 +116,9 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def score_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", most_examples: int = 8_000, least: float = 0.5) -> DataFrame:
     """(doc_id, score, kept), one row per document; kept from a score of ``least`` on.
 
-    The labellers' reliability comes from all documents.  The scorer is fitted on at most
+    The labellers' reliability comes from all documents.  A defect that only one labeller
+    sees, and that never comes with another, is not learnt as bad: a phrase repeated in
+    otherwise clean prose may score high.  The scorer is fitted on at most
     ``most_examples`` of them, those with the smallest text hashes.  A null or blank text
     scores 0.  Rows are scored one by one, so repeated rows and null ids are kept; other
     columns are ignored; an empty table gives no rows.

@@ -269,7 +269,7 @@ def test_tied_paths_take_the_longest_last_piece():
 def test_quality_model_separates_held_out_texts(spark, odd, none):
     clean = [(i, ". ".join(prose(1000 + 9 * i + k, 12) for k in range(9)) + ".") for i in range(150)]
     # Spoilt texts overlap in their defects, from which the labellers' reliability is learnt.
-    spoilt = lambda i, t: [(t[:120].upper().replace(" ", "!! ") + " ") * 5, t.replace(" ", "### "), (t[:20] + " ") * 40][i % 3]
+    spoilt = lambda i, t: [(t[:120].upper().replace(" ", "!! ") + " ") * 5, t.replace(" ", "### "), " ".join(w for w in t.split()[:20] for _ in range(12))][i % 3]
     junk = [(1000 + i, spoilt(i, t)) for i, t in clean[:60]]
     scored = quality_model.score_quality(spark.createDataFrame(clean + junk, "doc_id long, text string"), most_examples=100).collect()
     right = sum(r["kept"] == (r["doc_id"] < 1000) for r in scored)
