@@ -126,8 +126,11 @@ def mix_sources(sizes: DataFrame, work: WorkTables, block_words: int, seed: int)
     needed = targets.where("source_size > 0").select("k", blocks.alias("blocks"), slots.alias("slots"))
     levels = ((needed.agg(F.sum("slots")).first()[0] or 0) // SHARD_SLOTS).bit_length()
     shards = needed.select("*", F.explode(F.sequence(F.lit(0), F.lit((1 << levels) - 1))).alias("shard"))
-    drawn = shards.repartition("k", "shard").mapInPandas(_draw(levels, seed), "shard long, k long, turn long, block long")
-    return targets, drawn.join(pieces, ["k", "block"])
+    # The planner sees the few rows that go into the draw, not the many that come out: a
+    # fixed number of partitions keeps them apart, and the hint keeps it from broadcasting.
+    tasks = int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = shards.repartition(tasks, "k", "shard").mapInPandas(_draw(levels, seed), "shard long, k long, turn long, block long")
+    return targets, drawn.hint("merge").join(pieces, ["k", "block"])
 
 
 def _sized(docs: DataFrame, text: str, source: str) -> list:
