@@ -15,8 +15,10 @@ The join never compares all pairs:
    placing rarer ones first, give each class three prefixes; linked classes share a
    shingle in every one of them.  The first order generates candidates, with length and
    position bounds; the other two must agree before the sets themselves are compared.
-4. Candidates first meet only the smallest class of each shingle's list, which joins most
-   large groups.  Then only classes outside that group are compared with their list, so a large group is never expanded into its pairs.
+4. Candidates first meet only a few classes of each shingle's list, its heads, which
+   joins most of a large group even where many of its members do not link directly.
+   Then only classes outside the largest group of a list are compared with that list, so
+   a large group is not expanded into its pairs.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ from claimlens.plans.workspace import WorkTables
 SCREENED = np.uint64(1 << 62)
 # Document ids (8 bytes each) that may be sent to every executor.
 MOST_BROADCAST = 4_000_000
+# Before the lists are compared in full, so many times each class meets up to HEADS others.
+TURNS, HEADS = 2, 4
 
 
 def _allowed(n: str, percent: int) -> Column:
@@ -119,6 +123,22 @@ def _may_link(percent: int) -> Column:
     )
 
 
+def _pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b), a < b, of classes that share a shingle, may link and are in different
+    groups."""
+    met = left.alias("x").join(right.alias("y"), F.expr("x.s = y.s and x.g <> y.g") & _may_link(percent))
+    return met.select(F.least("x.c", "y.c").alias("a"), F.greatest("x.c", "y.c").alias("b")).distinct()
+
+
+def _head_pairs(grouped: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs of each class with the heads of its shingles' lists.  A head is the class that
+    comes first in one of ``HEADS`` pseudorandom orders, which the shingle picks, so near
+    copies meet the same few heads; every turn has other orders."""
+    ranked = grouped.withColumn("rank", F.xxhash64("c", F.pmod("s", F.lit(HEADS)), F.lit(turn)))
+    first = ranked.groupBy("s").agg(F.min("rank").alias("rank"), F.count("*").alias("listed")).where("listed > 1")
+    return _pairs(ranked.join(first.drop("listed"), ["s", "rank"]), grouped, percent)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that share prefixes under the other orders and really link."""
     full = sets.join(prefixes.select("c", "p2", "p3"), "c")
@@ -169,22 +189,17 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column:
     sets = work.keep(sets.select("c", "n", "shingles").dropDuplicates(["c"]), "sets")
     prefixes, postings = _postings(sets, percent, work)
 
-    smallest = postings.groupBy("s").agg(F.min("c").alias("c"), F.count("*").alias("listed")).where("listed > 1").drop("listed")
-    heads = work.keep(postings.join(smallest, ["s", "c"]), "heads")
-    near = heads.alias("x").join(postings.alias("y"), F.expr("x.s = y.s and x.c < y.c") & _may_link(percent))
-    links = work.keep(_verified(near.select(F.col("x.c").alias("a"), F.col("y.c").alias("b")).distinct(), sets, prefixes, percent), "links")
-    # What that left apart: classes outside the group of their list's head.  Two hops along
-    # the links name most groups; a group left in parts only costs more comparisons.
-    both = work.keep(links.union(links.select("b", "a")), "both")
-    near = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("g"))
-    far = both.join(near.withColumnRenamed("a", "b"), "b").groupBy("a").agg(F.min("g").alias("g"))
-    grouped = postings.join(far.withColumnRenamed("a", "c"), "c", "left").withColumn("g", F.coalesce("g", "c"))
-    grouped = work.keep(grouped, "grouped")
-    main = grouped.join(smallest, ["s", "c"]).select("s", F.col("g").alias("main"))
+    links, grouped = None, work.keep(postings.withColumn("g", F.col("c")), "grouped")
+    for turn in range(TURNS):
+        found = work.keep(_verified(_head_pairs(grouped, turn, percent), sets, prefixes, percent), "links")
+        links = found if links is None else links.union(found)
+        parts = connected_components(links, work).select(F.col("node").alias("c"), F.col("component").alias("g"))
+        grouped = work.keep(postings.join(parts, "c", "left").withColumn("g", F.coalesce("g", "c")), "grouped")
+
+    # What is still apart: classes outside the largest group of a shingle's list.
+    main = grouped.groupBy("s", "g").count().groupBy("s").agg(F.max_by("g", "count").alias("main"))
     apart = grouped.join(main, "s").where("g <> main")
-    rest = apart.alias("x").join(grouped.alias("y"), F.expr("x.s = y.s and x.g <> y.g") & _may_link(percent))
-    rest = rest.select(F.least("x.c", "y.c").alias("a"), F.greatest("x.c", "y.c").alias("b")).distinct().join(links, ["a", "b"], "left_anti")
-    more = _verified(rest, sets, prefixes, percent)
+    more = _verified(_pairs(apart, grouped, percent), sets, prefixes, percent)
     groups = connected_components(links.union(more), work)
 
     members = classes.join(groups.withColumnRenamed("node", "c"), "c").select("k1", "k2", F.col("component").alias("g"))
