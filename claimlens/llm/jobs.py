@@ -21,13 +21,12 @@ def vocabulary(name: str) -> str:
 
 def pack(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into power-of-two sequences, with a checksum for the ids."""
-    return packed_pieces(_table(spark, folder, "documents"))
+    return packed_pieces(_table(spark, folder, "documents")).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """The packed pieces without their ids, which a checksum stands for."""
-    pieces = packing.pack_documents(docs, "file://" + vocabulary("byte_bpe_50k.tiktoken"))
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    """The packed pieces with their token ids."""
+    return packing.pack_documents(docs, "file://" + vocabulary("byte_bpe_50k.tiktoken"))
 
 
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Training sequences of power-of-two lengths."""
+    """Training sequences of power-of-two lengths, with their token ids."""
     return jobs.packed_pieces(docs)
 
 

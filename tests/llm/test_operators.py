@@ -289,3 +289,4 @@ def test_pipeline_stages_keep_the_columns(spark, odd, none):
             assert step.columns == docs.columns, name
         packed = corpus_pipeline.STAGES[-1][1](spark, step, "")
         assert (packed.count() > 0) == (start is docs)
+        assert all(len(p["ids"]) == 4 * p["length"] for p in packed.collect())
