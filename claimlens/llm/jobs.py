@@ -72,5 +72,5 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of every document under a unigram reading of a public vocabulary."""
+    """Tokens of every document under a unigram model with a public vocabulary's pieces."""
     return token_counts.count_tokens(_table(spark, folder, "documents"), "file://" + vocabulary("piece_bpe_32k.model"))

@@ -1,14 +1,17 @@
-"""Token counts under a unigram vocabulary, without producing the tokens.
+"""Token counts under a unigram model of the corpus, without producing the tokens.
 
-An Aho-Corasick automaton lists all vocabulary pieces that end at each character.  A
+The pieces come from a public vocabulary.  How probable each is follows from how often the
+vocabulary's own tokenizer uses it in all documents.  An Aho-Corasick automaton lists all vocabulary pieces that end at each character.  A
 Viterbi pass keeps, for each position, the best score and how many pieces it takes.  Of
 equally good paths the one whose last piece starts first wins, as in the public unigram
-tokenizers; characters without a piece cost more than any piece, and neighbouring ones
-count as one token.
+tokenizers; characters without a piece cost more than any piece and count one token for
+each of their bytes.
 """
 
 from __future__ import annotations
 
+import collections
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -40,8 +43,8 @@ class Counter:
     def viterbi(self, text: str) -> int:
         """The number of tokens of the best path through ``text``."""
         size = len(text)
-        # best[i]: score, tokens and whether the last one is unknown, for the first i characters
-        score, tokens, lost = [0.0] * (size + 1), [0] * (size + 1), [False] * (size + 1)
+        # score and tokens of the best path through the first i characters
+        score, tokens = [0.0] * (size + 1), [0] * (size + 1)
         matches = self.found.iter(text) if size else iter(())
         end, piece = next(matches, (size, None))
         for i in range(1, size + 1):
@@ -51,10 +54,10 @@ class Counter:
                 single |= length == 1
                 value = score[i - length] + worth
                 if best is None or value > best:
-                    best, tokens[i], lost[i] = value, tokens[i - length] + 1, False
+                    best, tokens[i] = value, tokens[i - length] + 1
                 end, piece = next(matches, (size, None))
             if not single and (best is None or score[i - 1] + self.unknown > best):
-                best, tokens[i], lost[i] = score[i - 1] + self.unknown, tokens[i - 1] + (not lost[i - 1]), True
+                best, tokens[i] = score[i - 1] + self.unknown, tokens[i - 1] + len(text[i - 1].encode("utf-8", "surrogatepass"))
             score[i] = best
         return tokens[size]
 
@@ -75,13 +78,46 @@ class Counter:
         return total
 
 
-def read_vocabulary(model_file: bytes) -> list[tuple[str, float]]:
-    """The ordinary pieces of a sentencepiece model and their scores."""
+def _processor(model_file: bytes):
     import sentencepiece
 
-    model = sentencepiece.SentencePieceProcessor(model_proto=model_file)
-    ordinary = (i for i in range(len(model)) if not (model.is_unknown(i) or model.is_control(i) or model.is_byte(i) or model.is_unused(i)))
-    return [(model.id_to_piece(i), model.get_score(i)) for i in ordinary]
+    return sentencepiece.SentencePieceProcessor(model_proto=model_file)
+
+
+def unigram_vocabulary(model_file: bytes, used: dict[int, int]) -> list[tuple[str, float]]:
+    """The ordinary pieces of a sentencepiece model and their log-probabilities, from how
+    often each piece id is ``used``; half a use is added to each, so none is impossible."""
+    model = _processor(model_file)
+    ordinary = [i for i in range(len(model)) if not (model.is_unknown(i) or model.is_control(i) or model.is_byte(i) or model.is_unused(i))]
+    total = math.log(sum(used.get(i, 0) + 0.5 for i in ordinary))
+    return [(model.id_to_piece(i), math.log(used.get(i, 0) + 0.5) - total) for i in ordinary]
+
+
+def piece_uses(docs: DataFrame, model, text_column: str = "text") -> dict[int, int]:
+    """How often the model's own tokenizer uses each piece id in all texts.  ``model`` is a
+    broadcast model file.  At most one row per piece and task is shuffled."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, uses = _processor(model.value).encode, collections.Counter()
+        words: collections.Counter[str] = collections.Counter()
+
+        def settle() -> None:
+            for ids, times in zip(encode(list(words)), words.values(), strict=True):
+                for i in ids:
+                    uses[i] += times
+            words.clear()
+
+        for batch in batches:
+            for text in batch.column(0):
+                # Every space starts a piece, so words are encoded alone, and once each.
+                words.update((text.as_py() or "").split(" "))
+                if len(words) > REMEMBERED:
+                    settle()
+        settle()
+        yield pa.RecordBatch.from_arrays([pa.array(list(uses), pa.int32()), pa.array(list(uses.values()), pa.int64())], names=["piece", "uses"])
+
+    found = docs.select(text_column).mapInArrow(run, "piece int, uses long").groupBy("piece").agg(F.sum("uses").alias("uses"))
+    return {r["piece"]: r["uses"] for r in found.collect()}
 
 
 def count_tokens(docs: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -89,16 +125,18 @@ def count_tokens(docs: DataFrame, model_file: str, id_column: str = "doc_id", te
 
     ``model_file`` is a sentencepiece model at any path that Spark reads.  A null or empty
     text has no tokens.  Rows are counted one by one, so repeated rows and null ids are
-    kept; other columns are ignored; an empty table gives no rows.  Nothing is shuffled.
+    kept; other columns are ignored; an empty table gives no rows.  The texts are read
+    twice, first for the pieces' probabilities, and never shuffled.
     """
     spark = docs.sparkSession
-    model = spark.sparkContext.broadcast(bytes(spark.read.format("binaryFile").load(model_file).first()["content"]))
+    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    file = bytes(spark.read.format("binaryFile").load(model_file).first()["content"])
+    vocabulary = spark.sparkContext.broadcast(unigram_vocabulary(file, piece_uses(docs, spark.sparkContext.broadcast(file))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = Counter(read_vocabulary(model.value))
+        count = Counter(vocabulary.value)
         for batch in batches:
             totals = [count(t.as_py() or "") for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(totals, pa.int64())], names=["doc_id", "n_tokens"])
 
-    docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     return docs.mapInArrow(run, "doc_id long, n_tokens long")

@@ -246,13 +246,15 @@ def test_repeated_passages_go_from_later_documents(spark, odd, none):
     assert passages.drop_repeated_passages(none).count() == 0
 
 
-def test_token_counts_match_the_public_unigram_model(odd, none):
+def test_token_counts_match_the_public_unigram_model(spark, odd, none):
     from tokenizers import Tokenizer, models
 
     with open(vocabulary("piece_bpe_32k.model"), "rb") as f:
-        pieces = token_counts.read_vocabulary(f.read())
-    model = Tokenizer(models.Unigram([("<unk>", 0.0), *pieces], unk_id=0, byte_fallback=False))
-    got = token_counts.count_tokens(odd.where("doc_id <> 12 or doc_id is null"), "file://" + vocabulary("piece_bpe_32k.model")).collect()
+        file = f.read()
+    docs = odd.where("doc_id <> 12 or doc_id is null")
+    pieces = token_counts.unigram_vocabulary(file, token_counts.piece_uses(docs, spark.sparkContext.broadcast(file)))
+    model = Tokenizer(models.Unigram([("<unk>", 0.0), *pieces, *((f"<0x{b:02X}>", 0.0) for b in range(256))], unk_id=0, byte_fallback=True))
+    got = token_counts.count_tokens(docs, "file://" + vocabulary("piece_bpe_32k.model")).collect()
     text = {i: t for i, t, _ in ODD}
     for r in got:
         body = text[r["doc_id"]]
@@ -261,9 +263,20 @@ def test_token_counts_match_the_public_unigram_model(odd, none):
     assert token_counts.count_tokens(none, "file://" + vocabulary("piece_bpe_32k.model")).count() == 0
 
 
+def test_token_counts_are_near_the_vocabularys_own_tokenizer(spark):
+    import sentencepiece
+
+    own = sentencepiece.SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model"))
+    texts = ["The quick brown fox jumps over the lazy dog and then returns home.", "\u0f40\u0f41\u0f42\u0f44" * 20]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in token_counts.count_tokens(docs, "file://" + vocabulary("piece_bpe_32k.model")).collect():
+        want = len(own.encode(texts[r["doc_id"]]))
+        assert abs(r["n_tokens"] - want) <= 0.05 * want, (r["n_tokens"], want)
+
+
 def test_tied_paths_take_the_longest_last_piece():
     count = token_counts.Counter([("a", -1.0), ("b", -1.0), ("c", -1.0), ("ab", -2.0), ("bc", -2.0), ("▁", -1.0)])
-    assert count.viterbi("ab") == 1 and count.viterbi("abc") == 2 and count.viterbi("xxa") == 2
+    assert count.viterbi("ab") == 1 and count.viterbi("abc") == 2 and count.viterbi("xxa") == 3 and count.viterbi("éa") == 3
 
 
 def test_quality_model_separates_held_out_texts(spark, odd, none):
