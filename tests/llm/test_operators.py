@@ -246,6 +246,17 @@ def test_repeated_passages_go_from_later_documents(spark, odd, none):
     assert passages.drop_repeated_passages(none).count() == 0
 
 
+def test_passages_may_start_and_end_inside_a_sentence(spark):
+    shared = [prose(500 + k, n) for k, n in enumerate((51, 64, 300, 50))]
+    rows = [(k, f"{prose(600 + k, 40)} {t} {prose(700 + k, 40)}") for k, t in enumerate(shared)]
+    rows += [(10 + k, f"{prose(800 + k, 30)} {t} {prose(900 + k, 30)}") for k, t in enumerate(shared)]
+    got = {r["doc_id"]: r for r in passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, passage in enumerate(shared):
+        text = dict(rows)[10 + k]
+        assert [text[s["start"] : s["end"]] for s in got[10 + k]["removed"]] == ([passage] if k < 3 else []), k
+        assert got[k]["removed"] == []
+
+
 def test_token_counts_match_the_public_unigram_model(spark, odd, none):
     from tokenizers import Tokenizer, models
 
