@@ -1,7 +1,9 @@
 """License notices: an exact set-similarity join of text blocks with notice templates.
 
-A block is a line.  It matches a template when it holds at least a given share of the
-template's distinct words.  The template words are ordered by how many documents use
+A block is one line or several consecutive ones, so that wrapped notices are found: from
+every line on, as many as the longest template can span.  It matches a template when it
+holds at least a given share of the template's distinct words, and its first and last line
+both add to them.  The template words are ordered by how many documents use
 them, rarest first.  A block that reaches the share must hold one of the template's first
 words in that order (the prefix), have enough distinct words (length), and, counted from
 the first word they share, the template must have enough words left (position).  Only
@@ -19,19 +21,24 @@ WORD = "[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 # Word sequences that name a license wherever they stand, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Notices as projects print them, by the label they earn.
+GPL_GRANT = "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version "
+
+# Notices as projects print them, by the label they earn; one label's notices are lines.
 TEMPLATES = {
     "mit": "released under the mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
     "apache-2.0": "licensed under the apache license version 2 0",
-    "gpl-3.0": "this work is licensed under the gnu general public license version 3",
-    "gpl-2.0": "this work is licensed under the gnu general public license version 2",
+    "gpl-3.0": "this work is licensed under the gnu general public license version 3\n" + GPL_GRANT + "3",
+    "gpl-2.0": "this work is licensed under the gnu general public license version 2\n" + GPL_GRANT + "2",
     "lgpl-3.0": "this library is licensed under the gnu lesser general public license version 3",
     "mpl-2.0": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
-    "cc-by-nc-4.0": "licensed under cc by nc 4 0",
-    "cc-by-sa-4.0": "licensed under cc by sa 4 0",
-    "cc-by-4.0": "licensed under cc by 4 0",
+    "cc-by-nc-sa-4.0": "licensed under cc by nc sa 4 0\ncreative commons attribution noncommercial sharealike 4 0 international license",
+    "cc-by-nc-nd-4.0": "licensed under cc by nc nd 4 0\ncreative commons attribution noncommercial noderivatives 4 0 international license",
+    "cc-by-nc-4.0": "licensed under cc by nc 4 0\ncreative commons attribution noncommercial 4 0 international license",
+    "cc-by-sa-4.0": "licensed under cc by sa 4 0\ncreative commons attribution sharealike 4 0 international license",
+    "cc-by-nd-4.0": "licensed under cc by nd 4 0\ncreative commons attribution noderivatives 4 0 international license",
+    "cc-by-4.0": "licensed under cc by 4 0\ncreative commons attribution 4 0 international license",
 }
 
 
@@ -75,21 +82,33 @@ def template_matches(docs: DataFrame, least: float, templates: dict[str, str]) -
     used = docs.select(F.explode(F.array_intersect(listed, _words(F.col("low")))).alias("word")).groupBy("word").count()
     rank = {w: i for i, w in enumerate(sorted(vocabulary, key=lambda w, n={r["word"]: r["count"] for r in used.collect()}: (n.get(w, 0), w)))}
     rows = []
-    for label, notice in templates.items():
+    notices = [(label, notice) for label, lines in templates.items() for notice in lines.split("\n")]
+    for label, notice in notices:
         order = sorted(set(notice.split()), key=rank.get)
         need = -int(-least * len(order) // 1)
         rows += [(word, label, order, place, need) for place, word in enumerate(order[: len(order) - need + 1])]
     prefixes = spark.createDataFrame(rows, "word string, label string, template array<string>, place int, need int")
     front = F.array(*map(F.lit, sorted({r[0] for r in rows})))
 
-    lines = docs.where(F.arrays_overlap(front, _words(F.col("low")))).select("row", F.explode(F.split("low", "\\n")).alias("line"))
-    blocks = lines.select("row", F.array_distinct(_words(F.col("line"))).alias("block"))
+    # Of each line only its number of words and the templates' words in it are needed.
+    longest = max((len(notice.split()) for _, notice in notices), default=0)
+    line = lambda w: F.struct(F.size(w).alias("n"), F.array_intersect(w, listed).alias("w"))
+    lines = F.filter(F.transform(F.split("low", "\\n"), lambda x: _let(_words(x), line)), lambda x: x["n"] > 0)
+    ahead = lambda every: F.transform(every, lambda x, i: F.when(F.size(x["w"]) > 0, F.slice(every, i + 1, longest)))
+    starts = docs.where(F.arrays_overlap(front, _words(F.col("low")))).select("row", F.posexplode(_let(lines, ahead)).alias("start", "ahead"))
+    starts = starts.where(F.col("ahead").isNotNull() & F.arrays_overlap(front, F.flatten("ahead.w")))
+    blocks = starts.select("*", F.explode(F.sequence(F.lit(1), F.size("ahead"))).alias("k"))
+    between = F.aggregate(F.slice("ahead.n", 2, F.greatest(F.col("k") - 2, F.lit(0))), F.lit(0), lambda n, x: n + x)
+    blocks = blocks.where(between <= longest - 2)
+    part = lambda first, count: F.array_distinct(F.flatten(F.slice("ahead.w", first, count)))
+    blocks = blocks.select("row", "start", "k", part(1, F.col("k")).alias("block"), part(2, F.col("k") - 1).alias("no_first"), part(1, F.col("k") - 1).alias("no_last"))
     hits = blocks.withColumn("word", F.explode(F.array_intersect("block", front))).join(F.broadcast(prefixes), "word")
     hits = hits.where((F.size("block") >= F.col("need")) & (F.size("template") - F.col("place") >= F.col("need")))
-    held = F.size(F.array_intersect("template", "block"))
-    hits = hits.withColumn("held", held).where("held >= need")
-    # Notices resemble each other; the block's label is that of the template it holds best.
-    best = hits.groupBy("row", "block").agg(F.max(F.struct((F.col("held") / F.size("template")).alias("share"), "held", "label")).alias("best"))
+    held = lambda words: F.size(F.array_intersect("template", words))
+    hits = hits.withColumn("held", held("block")).where("held >= need")
+    hits = hits.where((F.col("held") > held("no_first")) & (F.col("held") > held("no_last")))
+    # Notices resemble each other; the label is that of the template held best from a line on.
+    best = hits.groupBy("row", "start").agg(F.max(F.struct((F.col("held") / F.size("template")).alias("share"), -F.col("k"), "held", "label")).alias("best"))
     return best.groupBy("row").agg(F.collect_set("best.label").alias("found"), F.max("best.share").alias("score"))
 
 

@@ -234,6 +234,20 @@ def test_license_scan(spark, odd, none):
     assert licenses.license_scan(none).count() == 0
 
 
+def test_wrapped_license_notices(spark):
+    notices = {
+        "mit-grant": "# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files (the \"Software\"), to deal",
+        "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that",
+        "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy",
+        "cc-by-4.0": "under a Creative Commons Attribution 4.0\nInternational License.",
+        "cc-by-nc-4.0,mit": "Released under the MIT\nLicense.\nLicensed under CC BY-NC 4.0",
+        "gpl,gpl-2.0": "This work is licensed under the GNU General Public License, version\n2.",
+    }
+    docs = spark.createDataFrame([(i, f"Intro\n\n{t}\nmore") for i, t in enumerate(notices.values())], "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.license_scan(docs).collect()}
+    assert [got[i] for i in range(len(notices))] == list(notices)
+
+
 def test_repeated_passages_go_from_later_documents(spark, odd, none):
     passage = ". ".join(prose(k, 12) for k in range(6)) + "."
     rows = [(1, f"First text here. {passage} The end."), (2, f"Other words. {passage.upper()}\nTail."), (3, prose(77, 100) + ". Tail."), (4, None)]
