@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from claimlens.llm.lines import is_frequent, with_frequent_lines
 
 
-def drop_site_lines(docs: DataFrame, text: str = "text", site: str = "source", ratio: float = 0.08, least_pages: int = 10) -> DataFrame:
+def drop_site_lines(docs: DataFrame, text: str = "text", site: str = "source", ratio: float = 0.08, least_pages: int = 3) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, and n_removed_lines.
 
     A line is boilerplate when more than ``ratio`` of its site's different pages carry it
-    (and at least ``least_pages``); case and spacing don't matter.  Other lines, blank
+    (and at least ``least_pages``, against chance on tiny sites); case and spacing don't matter.  Other lines, blank
     ones included, stay as they are and in order.  A text of boilerplate only becomes
     empty; a null text stays null with 0 removed lines.  Pages with a null site form a
     site of their own; repeated rows are cut alike.  A column named n_removed_lines is

@@ -53,7 +53,7 @@ def quality_rules(
     text: str = "text",
     site: str = "source",
     line_share: float = 0.08,
-    least_pages: int = 10,
+    least_pages: int = 3,
     most_removed: float = 0.5,
     least_words: int = 20,
     most_repeated: int = 30,

@@ -159,6 +159,12 @@ def test_site_lines(spark, none):
     assert line_dedup.drop_site_lines(none).count() == 0
 
 
+def test_small_sites_lose_their_menu_too(spark):
+    rows = [(i, f"Home About Contact\n{prose(i, 30)}", "small") for i in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert all(r["text"] == rows[r["doc_id"]][1].split("\n")[1] for r in line_dedup.drop_site_lines(docs).collect())
+
+
 def test_mixture_meets_its_targets(spark, odd, none):
     rows = [(i, prose(i, 300), f"s{i % 4}") for i in range(120)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
