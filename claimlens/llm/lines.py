@@ -16,28 +16,68 @@ def line_key(line: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain))
 
 
+def _let(value: Column, body) -> Column:
+    return F.transform(F.array(value), body)[0]
+
+
+def near_keys(site: Column, text: Column) -> Column:
+    """Four keys of a text, of which near-copies on one site share at least one nearly always.
+
+    The hashes of the 5-word shingles fall into four classes; a key stands for the three
+    smallest of a class.  Pages that share only a menu seldom agree in three.
+    """
+    word_hashes = F.transform(F.filter(F.split(F.lower(text), SPACE), lambda w: w != ""), lambda w: F.xxhash64(w))
+    shingles = lambda h: F.when(
+        F.size(h) >= 5, F.array_distinct(F.transform(F.sequence(F.lit(0), F.size(h) - 5), lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(5)])))
+    ).otherwise(F.array().cast("array<bigint>"))
+
+    def key(s: Column, k: int) -> Column:
+        least = F.slice(F.filter(s, lambda x: F.pmod(x, F.lit(4)) == k), 1, 3)
+        return _let(least, lambda x: F.when(F.size(x) == 3, F.xxhash64(site, F.lit(k), x)))
+
+    keys = lambda s: F.array(*[key(s, k) for k in range(4)])
+    return F.array_compact(_let(F.sort_array(_let(word_hashes, shingles)), keys))
+
+
 def frequent_lines(docs: DataFrame, site: str, text: str, share: float, least_pages: int) -> DataFrame:
     """One row per site with frequent lines: (site_key, frequent array<long>).
 
     A line is frequent when more than ``share`` of the site's different pages, and at
-    least ``least_pages`` of them, carry it.  Pages with the same text count once, so
-    copies of a page don't make its lines frequent.  Pages are counted in two steps,
-    which spreads a site with very many pages over all tasks.  The list of a site is
-    short: at most its average number of lines per page divided by ``share``.
+    least ``least_pages`` of them, carry it.  Copies and near-copies of a page count once,
+    so they don't make its lines frequent.  First only equal texts count once; near-copies
+    are then looked for among the pages that carry a line found frequent that way.  Pages
+    are counted in two steps, which spreads a site with very many pages over all tasks.
+    The list of a site is short: at most its average number of lines per page divided by
+    ``share``.
     """
-    pages = docs.select(F.col(site).alias("site_key"), F.xxhash64(text).alias("page"), F.col(text).alias("page_text"))
-    lines = pages.select("site_key", "page", F.explode(F.array_distinct(F.transform(F.split("page_text", "\n"), line_key))).alias("line"))
+    work = WorkTables(docs.sparkSession, "frequent-lines")
+    pages = docs.select(F.col(site).alias("site_key"), F.xxhash64(site, text).alias("page"), F.col(text).alias("page_text"))
+    keys = F.array_distinct(F.transform(F.split("page_text", "\n"), line_key))
+    lines = pages.select("site_key", "page", F.explode(keys).alias("line"))
     carried = lines.where("line is not null").groupBy("site_key", "line").agg(F.count_distinct("page").alias("pages"))
     totals = pages.groupBy("site_key").agg(F.count_distinct("page").alias("total")).withColumnRenamed("site_key", "of_site")
     often = carried.where(F.col("pages") >= least_pages).join(totals, F.expr("site_key <=> of_site"))
     often = often.where(F.col("pages") > share * F.col("total"))
-    return often.groupBy("site_key").agg(F.collect_list("line").alias("frequent"))
+    often = work.keep(often.groupBy(F.col("site_key").alias("of_site")).agg(F.collect_list("line").alias("often"), F.first("total").alias("total")), "often")
+
+    some = pages.join(often, F.expr("site_key <=> of_site")).withColumn("held", F.array_intersect("often", keys)).where(F.size("held") > 0)
+    some = some.select("site_key", "page", "held", near_keys(F.col("site_key"), F.col("page_text")).alias("keys"))
+    some = work.keep(some.dropDuplicates(["page"]), "pages")
+    keyed = some.select("page", F.explode("keys").alias("key"))
+    first = keyed.groupBy("key").agg(F.min("page").alias("first"), F.max("page").alias("last")).where("first < last")
+    copies = keyed.join(first, "key").where("page > first").select(F.col("page").alias("copy")).distinct()
+    some = work.keep(some.drop("keys").join(copies, F.col("page") == F.col("copy"), "left"), "copies")
+    fewer = some.groupBy(F.col("site_key").alias("in_site")).agg(F.count("copy").alias("copies"))
+    different = some.where("copy is null").select("site_key", F.explode("held").alias("line")).groupBy("site_key", "line").agg(F.count("*").alias("pages"))
+    sites = often.join(fewer, F.expr("of_site <=> in_site")).select("of_site", (F.col("total") - F.col("copies")).alias("total"))
+    found = different.where(F.col("pages") >= least_pages).join(sites, F.expr("site_key <=> of_site")).where(F.col("pages") > share * F.col("total"))
+    # Written, so that the planner knows how small it is before it joins the texts.
+    return work.result(found.groupBy("site_key").agg(F.collect_list("line").alias("frequent")))
 
 
 def with_frequent_lines(docs: DataFrame, site: str, text: str, share: float, least_pages: int) -> DataFrame:
     """``docs`` with the column ``frequent``: its site's frequent lines, or null."""
-    # Written, so that the planner knows how small it is before it joins the texts.
-    often = WorkTables(docs.sparkSession, "frequent-lines").result(frequent_lines(docs, site, text, share, least_pages))
+    often = frequent_lines(docs, site, text, share, least_pages)
     return docs.join(often, docs[site].eqNullSafe(often["site_key"]), "left").drop("site_key")
 
 

@@ -165,6 +165,24 @@ def test_small_sites_lose_their_menu_too(spark):
     assert all(r["text"] == rows[r["doc_id"]][1].split("\n")[1] for r in line_dedup.drop_site_lines(docs).collect())
 
 
+def test_one_of_many_near_copies_survives(spark):
+    import corpus_pipeline
+
+    page = [prose(300 + k, 25) for k in range(6)]
+    rows = []
+    for i in range(40):  # one word differs in each copy
+        lines = list(page)
+        lines[i % 6] = lines[i % 6].replace(lines[i % 6].split()[i % 20], f"changed{i}", 1)
+        rows.append((i, "\n".join(lines), "a"))
+    menu = "Home About Contact Imprint"
+    rows += [(100 + i, f"{menu}\n{prose(400 + i, 60)}", "a") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "")
+    got = {r["doc_id"]: r["text"] for r in docs.collect()}
+    assert got == {0: rows[0][1]} | {i: t.split("\n")[1] for i, t, _ in rows[40:]}
+
+
 def test_mixture_meets_its_targets(spark, odd, none):
     rows = [(i, prose(i, 300), f"s{i % 4}") for i in range(120)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
