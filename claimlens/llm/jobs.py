@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import fingerprints, licenses, line_dedup, mixing, packing, passages, quality_model, quality_rules, similar, token_counts
+from claimlens.llm import fingerprints, licenses, line_dedup, merkle, mixing, packing, passages, quality_model, quality_rules, similar, token_counts
+from claimlens.plans.workspace import WorkTables
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +75,19 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document under a unigram model with a public vocabulary's pieces."""
     return token_counts.count_tokens(_table(spark, folder, "documents"), "file://" + vocabulary("piece_bpe_32k.model"))
+
+
+def verify_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A hash manifest of all documents, one tree per language, and a check of it that finds
+    documents whose text was put in lower case.  A third of them, by their id, was."""
+    docs = _table(spark, folder, "documents")
+    record = lambda text: merkle.record_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaves = docs.select(F.col("doc_id").alias("id"), F.col("lang").alias("tree"), record(F.col("text")).alias("digest"), F.when(changed, record(lower)).alias("changed"))
+    work = WorkTables(spark, "manifest")
+    manifest = merkle.merkle_manifest(leaves.select("tree", "id", "digest", F.coalesce("changed", "digest").alias("now")), work)
+    checked = merkle.fold_records(manifest).select(
+        F.col("id").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root", F.col("proof").alias("proof_sha256"), F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified")
+    )
+    return work.result(checked)
