@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import fingerprints, licenses, line_dedup, merkle, mixing, packing, passages, quality_model, quality_rules, similar, token_counts
+from claimlens.llm import fingerprints, licenses, line_dedup, merkle, mixing, packing, passages, quality_model, quality_rules, similar, token_counts, url_filter, whitening
 from claimlens.plans.workspace import WorkTables
 
 
@@ -91,3 +91,23 @@ def verify_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root", F.col("proof").alias("proof_sha256"), F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified")
     )
     return work.result(checked)
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of all embeddings, whose entries are put on a grid
+    of 1/1024 so that sums over them are exact."""
+    finite = "embedding is not null and not exists(embedding, c -> c is null or isnan(c) or abs(c) = float('inf'))"
+    vectors = _table(spark, folder, "embeddings").where(finite)
+    vectors = vectors.selectExpr("vec_id", "transform(embedding, c -> floor(1024 * double(c)) + 100000) as x")
+    work = WorkTables(spark, "whitening")
+    return work.result(whitening.whiten(vectors, work).withColumn("deviation", F.col("deviation").try_cast("long")))
+
+
+# URLs that are known to be wanted or not; the longest entry that fits a URL counts.
+URL_RULES = (("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/"))
+
+
+def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to fetch each page, by ``URL_RULES`` or by trees learnt from what they decide."""
+    work = WorkTables(spark, "urls")
+    return work.result(url_filter.filter_urls(_table(spark, folder, "pages"), work, URL_RULES))
