@@ -24,24 +24,40 @@ def _dollars(c) -> F.Column:
     return F.sum(c).cast(DOLLARS)
 
 
-def leakage_surface(denials: DataFrame) -> DataFrame:
-    """Denied claims and dollars per payer, reason code and department, over every
-    denial, flagged or not."""
-    keys = ["payer_id", "payer_name", "carc_code", "carc_desc", "department_id", "department_name"]
-    agg = denials.groupBy(*keys).agg(
+SURFACE_KEYS = ("payer_id", "payer_name", "carc_code", "carc_desc", "department_id", "department_name")
+
+
+def surface_sums(denials: DataFrame) -> DataFrame:
+    """Denied claims, dollars and first and last service date per cell of the leakage surface;
+    those of several sets of denials add up with ``surface_from_sums``."""
+    return denials.groupBy(*SURFACE_KEYS).agg(
         F.count(F.lit(1)).alias("denied_claims"),
         _dollars("denied_amount").alias("denied_dollars"),
         F.min("service_date").alias("first_service_date"),
         F.max("service_date").alias("last_service_date"),
     )
-    return agg.select(
-        *keys,
-        "denied_claims",
-        "denied_dollars",
-        ratio("denied_dollars", "denied_claims").alias("avg_denied_amount"),
-        "first_service_date",
-        "last_service_date",
+
+
+def _surface_columns(sums: DataFrame) -> DataFrame:
+    average = ratio("denied_dollars", "denied_claims").alias("avg_denied_amount")
+    return sums.select(*SURFACE_KEYS, "denied_claims", "denied_dollars", average, "first_service_date", "last_service_date")
+
+
+def surface_from_sums(sums: DataFrame) -> DataFrame:
+    """The leakage surface from the ``surface_sums`` of separate sets of denials."""
+    total = sums.groupBy(*SURFACE_KEYS).agg(
+        F.sum("denied_claims").alias("denied_claims"),
+        _dollars("denied_dollars").alias("denied_dollars"),
+        F.min("first_service_date").alias("first_service_date"),
+        F.max("last_service_date").alias("last_service_date"),
     )
+    return _surface_columns(total)
+
+
+def leakage_surface(denials: DataFrame) -> DataFrame:
+    """Denied claims and dollars per payer, reason code and department, over every
+    denial, flagged or not."""
+    return _surface_columns(surface_sums(denials))
 
 
 def kpi_pairs(stg_claims: DataFrame, stg_remits: DataFrame, extra: Sequence[str]) -> DataFrame:
@@ -148,6 +164,13 @@ def monthly_kpis(stg_claims: DataFrame, stg_remits: DataFrame, by: Sequence[str]
     )
 
 
+def kpis_from_sums(sums: DataFrame) -> DataFrame:
+    """The monthly KPI mart from the ``kpi_weighted_sums`` of separate sets of claim and remit
+    pairs, one row per set and service month."""
+    added = [F.sum(c).cast(kind).alias(c) for c, kind in sums.dtypes if c != "service_month"]
+    return sums.groupBy("service_month").agg(*added).select("service_month", *kpi_columns()).orderBy("service_month")
+
+
 def _kpis_with_preventable(stg_claims: DataFrame, stg_remits: DataFrame, detected: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
     rows = kpi_claim_rows(stg_claims, stg_remits, keys)

@@ -11,6 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.operators import (
     detection,
@@ -24,7 +25,7 @@ from claimlens.operators import (
     scoring,
     staging,
 )
-from claimlens.plans import backtest, denial_run as run_module
+from claimlens.plans import backtest, denial_run as run_module, incremental
 from claimlens.plans.workspace import WorkTables, run_folder
 from claimlens.sources import feeds, sinks
 from claimlens.sources.layout import Load
@@ -500,6 +501,16 @@ def denial_run(spark: SparkSession, folder: str) -> DataFrame:
     return run_module.run(spark, Load.in_folder(folder), run_folder(spark, "denial_run")).patterns
 
 
+def incremental_denial_run(spark: SparkSession, folder: str, since: str = "2025-09-01") -> DataFrame:
+    """Runs the denial job on what was received before ``since``, folds the rest in as a new
+    load, and returns the flagged denials that it changed."""
+    ctx = Context(spark, folder)
+    tables = incremental.DenialTables(spark, run_folder(spark, "incremental_denial_run"))
+    early = F.coalesce(F.col("received_at") < F.lit(since).cast("timestamp_ntz"), F.lit(False))
+    tables.apply(f"before {since}", ctx.claims.where(early), ctx.remits.where(early), ctx.dims)
+    return tables.apply(f"from {since}", ctx.claims.where(~early), ctx.remits.where(~early), ctx.dims)
+
+
 def run_and_score(spark: SparkSession, folder: str) -> DataFrame:
     return run_module.run_and_score(spark, Load.in_folder(folder), run_folder(spark, "run_and_score"))
 
