@@ -8,12 +8,15 @@ sides grow with the data, so the join method is left to the planner and AQE.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.numeric import count_if, zero_money
 from claimlens.functions.rules import DEFAULT_RULES, Rule, first_cause, holds, reason_map, rule_by_name
-from claimlens.operators.staging import DENIAL_COLUMNS
+from claimlens.operators.staging import DENIAL_COLUMNS, mark_valid_pairs
+from claimlens.sources.feeds import Dimensions
 
 DETECTED_COLUMNS = (
     "claim_id",
@@ -57,13 +60,43 @@ def detect_leakage(denials: DataFrame, repeat_ids: DataFrame, rules: tuple[Rule,
     return classify(denials, repeat_ids, rules).where(F.col("detected_cause").isNotNull()).select(*DETECTED_COLUMNS)
 
 
-def unclassified_denials(denials: DataFrame, repeat_ids: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:
+def unclassified_denials(
+    denials: DataFrame, repeat_ids: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES, keep: Sequence[str] = ()
+) -> DataFrame:
     """The denials of claims that no rule explains on any of their denials: the worklist
     for new rules, and the remainder behind the rule-coverage metric.  Same columns as the
-    denial facts, repeated rows kept; a claim is here or among the detections, never
-    both (an anti join on ``claim_id``)."""
+    denial facts and those named in ``keep``, repeated rows kept; a claim is here or among
+    the detections, never both (an anti join on ``claim_id``)."""
     explained = detect_leakage(denials, repeat_ids, rules).select("claim_id")
-    return denials.join(explained, "claim_id", "left_anti").select(*DENIAL_COLUMNS)
+    return denials.join(explained, "claim_id", "left_anti").select(*DENIAL_COLUMNS, *keep)
+
+
+AT_RISK_COLUMNS = (
+    "claim_id",
+    "patient_id",
+    "payer_id",
+    "payer_name",
+    "department_id",
+    "department_name",
+    "cpt_code",
+    "icd10_code",
+    "service_date",
+    "submission_date",
+    "billed_amount",
+    "expected_cause",
+)
+
+
+def claims_at_risk(
+    stg_claims: DataFrame, remits: DataFrame, repeat_ids: DataFrame, dims: Dimensions, rules: tuple[Rule, ...] = DEFAULT_RULES
+) -> DataFrame:
+    """The staged claims without any remit yet that already break a rule, each with the first
+    such cause as ``expected_cause``; repeated rows are kept.  There is no reason code before
+    the payer answers, so only what the claim itself shows counts."""
+    unanswered = stg_claims.join(remits.select("claim_id"), "claim_id", "left_anti")
+    marked = mark_valid_pairs(unanswered, dims).withColumn("carc_code", F.lit(None).cast("string"))
+    expected = classify(marked, repeat_ids, rules).withColumnRenamed("detected_cause", "expected_cause")
+    return expected.where(F.col("expected_cause").isNotNull()).select(*AT_RISK_COLUMNS)
 
 
 def explain_causes(detected: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataFrame:

@@ -100,12 +100,12 @@ def kpi_columns() -> list:
     ]
 
 
-def remit_totals(stg_remits: DataFrame) -> DataFrame:
-    """Per ``claim_id``: remits, denials (``denial_flag`` true), paid dollars, and the sum
+def remit_totals(stg_remits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per ``claim_id`` (and the columns ``by``): remits, denials (``denial_flag`` true), paid dollars, and the sum
     and count of the remit dates as day numbers.  Spark combines these on the map side,
     so a claim id with a huge number of remits crosses the shuffle as one row per
     partition."""
-    return stg_remits.groupBy("claim_id").agg(
+    return stg_remits.groupBy("claim_id", *by).agg(
         F.count(F.lit(1)).alias("_remits"),
         count_if(F.col("denial_flag") == F.lit(True)).alias("_denials"),
         F.sum("paid_amount").alias("_paid"),
@@ -171,6 +171,33 @@ def kpis_from_sums(sums: DataFrame) -> DataFrame:
     return sums.groupBy("service_month").agg(*added).select("service_month", *kpi_columns()).orderBy("service_month")
 
 
+def kpi_restatement(stg_claims: DataFrame, stg_remits: DataFrame) -> DataFrame:
+    """How the monthly KPIs read at the end of each calendar month (``as_of_month``).
+
+    Both inputs carry ``received_at``.  A claim and remit pair is known from the month in
+    which the later of the two was received.  Pairs are summed once per service month and
+    month of knowledge; what was known by a month is a running total over those few rows.
+    """
+    received = F.trunc(F.col("received_at").cast("date"), "month")
+    claims = stg_claims.withColumn("_claim_known", received).withColumnRenamed("billed_amount", "claim_billed")
+    remits = remit_totals(stg_remits.withColumn("_remit_known", received), ["_remit_known"])
+    pairs = claims.join(remits, "claim_id").select("*", F.greatest("_claim_known", "_remit_known").alias("as_of_month"))
+    new = pairs.groupBy("as_of_month", F.trunc("service_date", "month").alias("service_month")).agg(*kpi_weighted_sums())
+
+    # One row per service month and calendar month since it was first known, up to the last.
+    months = new.groupBy("service_month").agg(F.min("as_of_month").alias("first"), F.max("as_of_month").alias("last"))
+    latest = F.max("last").over(Window.orderBy(F.lit(1)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    every = months.withColumn("latest", latest).select("service_month", F.explode(F.expr("sequence(first, latest, interval 1 month)")).alias("as_of_month"))
+    grid = every.join(new, (every["service_month"].eqNullSafe(new["service_month"])) & (every["as_of_month"] == new["as_of_month"]), "left")
+    until = Window.partitionBy(every["service_month"]).orderBy(every["as_of_month"])
+    known = grid.select(
+        every["as_of_month"],
+        every["service_month"],
+        *[F.sum(c).over(until).cast(kind).alias(c) for c, kind in new.dtypes if c not in ("as_of_month", "service_month")],
+    )
+    return known.select("as_of_month", "service_month", *kpi_columns()).orderBy("as_of_month", "service_month")
+
+
 def _kpis_with_preventable(stg_claims: DataFrame, stg_remits: DataFrame, detected: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
     rows = kpi_claim_rows(stg_claims, stg_remits, keys)
@@ -299,3 +326,31 @@ def approx_distinct_patients_by_month(stg_claims: DataFrame, rsd: float = 0.01)
         F.count(F.lit(1)).alias("claims"),
         F.approx_count_distinct("patient_id", rsd).cast("long").alias("distinct_patients"),
     )
+
+
+# Registers of a patient sketch, as a power of two: about 0.8 % standard error.
+SKETCH_SIZE = 14
+
+
+def patient_sketches(stg_claims: DataFrame) -> DataFrame:
+    """(service_month, claims, patients): staged claims per month and a mergeable sketch of
+    their distinct patients, a few kilobytes however many there are."""
+    return stg_claims.groupBy(F.trunc("service_date", "month").alias("service_month")).agg(
+        F.count(F.lit(1)).alias("claims"), F.hll_sketch_agg("patient_id", F.lit(SKETCH_SIZE)).alias("patients")
+    )
+
+
+def distinct_patients_by_span(sketches: DataFrame) -> DataFrame:
+    """Staged claims and estimated distinct patients for every span of months, from the stored
+    ``patient_sketches`` alone."""
+    # The windows run over the months, one row each.
+    started = sketches.withColumn("_started", F.collect_list("service_month").over(Window.orderBy("service_month")))
+    spans = started.select("*", F.explode("_started").alias("first_month"))
+    so_far = Window.partitionBy("first_month").orderBy("service_month")
+    merged = spans.select(
+        "first_month",
+        F.col("service_month").alias("last_month"),
+        F.sum("claims").over(so_far).alias("claims"),
+        F.hll_union_agg("patients").over(so_far).alias("patients"),
+    )
+    return merged.select("first_month", "last_month", "claims", F.coalesce(F.hll_sketch_estimate("patients"), F.lit(0)).cast("long").alias("distinct_patients"))

@@ -7,7 +7,9 @@ on that key; only denied remits enter it, since the filter is pushed below the j
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.numeric import money
@@ -64,10 +66,11 @@ def _days_between(end: str, start: str):
     return F.datediff(F.col(end), F.col(start)).cast("long")
 
 
-def stage_claims(claims: DataFrame, dims: Dimensions) -> DataFrame:
+def stage_claims(claims: DataFrame, dims: Dimensions, extra: Sequence[str] = ()) -> DataFrame:
     """Claims with payer, department and procedure attributes, dates as days and the
     submission lag.  A claim whose payer, department or procedure matches no lookup key
-    exactly is dropped (see ``dropped_claims``); repeated rows stay repeated."""
+    exactly is dropped (see ``dropped_claims``); repeated rows stay repeated.  ``extra``
+    names more columns of ``claims`` to keep as they are."""
     payers = dims.side("payers").select("payer_id", "payer_name", "filing_limit_days")
     departments = dims.side("departments").select("department_id", "department_name", "auth_required")
     procedures = dims.side("procedures").select("cpt_code", "cpt_desc", "modifier_required")
@@ -99,12 +102,14 @@ def stage_claims(claims: DataFrame, dims: Dimensions) -> DataFrame:
         .alias("submission_lag_days"),
         money("billed_amount").alias("billed_amount"),
         F.col("units").cast("long").alias("units"),
+        *extra,
     )
 
 
-def stage_remits(remits: DataFrame, dims: Dimensions) -> DataFrame:
+def stage_remits(remits: DataFrame, dims: Dimensions, extra: Sequence[str] = ()) -> DataFrame:
     """Remits with the remit date as a day, money as cents and the reason-code text.
-    An unknown or NULL code keeps the remit with a NULL description."""
+    An unknown or NULL code keeps the remit with a NULL description.  ``extra`` names more
+    columns of ``remits`` to keep as they are."""
     carc = dims.side("reason_codes").select("carc_code", "carc_desc")
     return remits.join(carc, "carc_code", "left").select(
         "remit_id",
@@ -117,9 +122,18 @@ def stage_remits(remits: DataFrame, dims: Dimensions) -> DataFrame:
         money("paid_amount").alias("paid_amount"),
         money("billed_amount").alias("billed_amount"),
         money("adjustment_amount").alias("adjustment_amount"),
+        *extra,
     )
 
 
+def mark_valid_pairs(claims: DataFrame, dims: Dimensions) -> DataFrame:
+    """``claims`` with ``dx_pair_valid``: (cpt_code, icd10_code) is an allowed pair, so a NULL
+    diagnosis is invalid."""
+    allowed = dims.side("dx_pairs").select("cpt_code", "icd10_code", F.lit(True).alias("_allowed"))
+    marked = claims.join(allowed, ["cpt_code", "icd10_code"], "left")
+    return marked.select(*[claims[c] for c in claims.columns], F.col("_allowed").isNotNull().alias("dx_pair_valid"))
+
+
 def denial_facts(stg_claims: DataFrame, stg_remits: DataFrame, dims: Dimensions) -> DataFrame:
     """One row per denied remit paired with its staged claim.
 
@@ -137,9 +151,7 @@ def denial_facts(stg_claims: DataFrame, stg_remits: DataFrame, dims: Dimensions)
     )
     claim_cols = [c for c in STAGED_CLAIM_COLUMNS[:18]]
     pairs = stg_claims.select(*claim_cols).join(denied, "claim_id", "inner")
-    allowed = dims.side("dx_pairs").select("cpt_code", "icd10_code", F.lit(True).alias("_allowed"))
-    flagged = pairs.join(allowed, ["cpt_code", "icd10_code"], "left")
-    return flagged.select(
+    return mark_valid_pairs(pairs, dims).select(
         *claim_cols,
         "remit_date",
         F.datediff("remit_date", "submission_date").cast("long").alias("days_to_remit"),
@@ -147,7 +159,7 @@ def denial_facts(stg_claims: DataFrame, stg_remits: DataFrame, dims: Dimensions)
         "carc_desc",
         F.col("remit_billed_amount").alias("billed_amount"),
         F.col("remit_billed_amount").alias("denied_amount"),
-        F.col("_allowed").isNotNull().alias("dx_pair_valid"),
+        "dx_pair_valid",
     )
 
 
@@ -182,3 +194,43 @@ def dropped_claims(claims: DataFrame, dims: Dimensions) -> DataFrame:
         .where(F.col("drop_reason").isNotNull())
         .select("claim_id", "patient_id", "payer_id", "department_id", "cpt_code", "drop_reason")
     )
+
+
+# What surrounds a mistyped key without being part of it.
+_AROUND = " \t\r\n"
+
+
+def _plain(key: Column) -> Column:
+    return F.lower(F.btrim(key, F.lit(_AROUND)))
+
+
+def _repaired(claims: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """``claims`` with ``sent_<key>`` as received, ``<key>`` as the lookup writes it, NULL when
+    it names no entry or several, and ``_known_<key>``: it was right as sent."""
+    exact = lookup.select(F.col(key).alias("_exact")).distinct()
+    alike = lookup.groupBy(_plain(F.col(key)).alias("_plain")).agg(F.min(key).alias("_one"), F.max(key).alias("_last"))
+    alike = alike.where("_one = _last").drop("_last")
+    found = claims.join(exact, claims[key] == exact["_exact"], "left").join(alike, _plain(claims[key]) == alike["_plain"], "left")
+    kept = [F.coalesce("_exact", "_one").alias(c) if c == key else F.col(c) for c in claims.columns]
+    return found.select(*kept, claims[key].alias(f"sent_{key}"), F.col("_exact").isNotNull().alias(f"_known_{key}"))
+
+
+LOOKUP_KEYS = {"payer_id": "payers", "department_id": "departments", "cpt_code": "procedures"}
+
+
+def repair_dropped_claims(claims: DataFrame, dims: Dimensions) -> tuple[DataFrame, DataFrame]:
+    """The claims rows that staging drops, as (repaired, beyond repair).
+
+    A payer, department or procedure key that matches no lookup key becomes the one lookup
+    key that differs from it only in letter case and in white space around it.  Both results
+    have the columns of ``claims``: the first holds the repaired keys and, as ``sent_<key>``,
+    the received ones; the second holds the rows as received.
+    """
+    found = claims
+    for key, lookup in LOOKUP_KEYS.items():
+        found = _repaired(found, dims.side(lookup), key)
+    dropped = found.where(" or ".join(f"not _known_{key}" for key in LOOKUP_KEYS))
+    mended = " and ".join(f"{key} is not null" for key in LOOKUP_KEYS)
+    as_sent = [F.col(f"sent_{c}").alias(c) if c in LOOKUP_KEYS else F.col(c) for c in claims.columns]
+    repaired = dropped.where(mended).select(*claims.columns, *[f"sent_{key}" for key in LOOKUP_KEYS])
+    return repaired, dropped.where(f"not ({mended})").select(*as_sent)

@@ -7,6 +7,7 @@ tables write anything, into a fresh folder under the session's shared checkpoint
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -16,20 +17,25 @@ from pyspark.sql import functions as F
 from claimlens.operators import (
     detection,
     duplicates,
+    fallback,
     faults,
     marts,
     measures,
     monitoring,
+    patterns,
     quality,
+    recovery,
     reports,
     scoring,
     staging,
 )
-from claimlens.plans import backtest, denial_run as run_module, incremental
+from claimlens.plans import backtest, denial_run as run_module, incremental, warehouse
 from claimlens.plans.workspace import WorkTables, run_folder
 from claimlens.sources import feeds, sinks
 from claimlens.sources.layout import Load
 
+log = logging.getLogger(__name__)
+
 
 class Context:
     """The lazily built frames of one load, shared by the jobs below."""
@@ -217,6 +223,39 @@ def unclassified_denials(spark: SparkSession, folder: str) -> DataFrame:
     return Context(spark, folder).unclassified
 
 
+def claims_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = Context(spark, folder)
+    return detection.claims_at_risk(ctx.stg_claims, ctx.remits, ctx.repeat_ids, ctx.dims)
+
+
+def repair_dropped_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the repaired claims as a feed that can be loaded again and the rest as a
+    quarantine table, and returns the repaired claims as staged from that feed."""
+    ctx = Context(spark, folder)
+    repaired, rest = staging.repair_dropped_claims(ctx.claims, ctx.dims)
+    out = run_folder(spark, "repair_dropped_claims")
+    feed = sinks.write_table(repaired, f"{out}/claims.parquet", "claims")
+    sinks.write_table(rest, f"{out}/quarantine_claims.parquet", "quarantine_claims")
+    return staging.stage_claims(feed, ctx.dims, extra=[f"sent_{key}" for key in staging.LOOKUP_KEYS])
+
+
+def unclassified_denial_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = Context(spark, folder)
+    return patterns.denial_patterns(ctx.unclassified, ctx.stg_claims, ctx.stg_remits)
+
+
+def unclassified_denial_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """A proposed cause with its probability for every denial that no rule explains, learnt
+    from the billers' reviews; logs the accuracy on reviews held out."""
+    ctx = Context(spark, folder)
+    work = WorkTables(spark, "fallback")
+    denials = work.keep(fallback.denial_traits(ctx.denials, ctx.remits), "traits")
+    model, score = fallback.train_fallback(denials, ctx.load.reviews_df(spark))
+    log.info("fallback causes on held-out reviews: %s", score.first().asDict())
+    left = detection.unclassified_denials(denials, ctx.repeat_ids, keep=["traits"])
+    return work.result(fallback.propose_causes(model, left))
+
+
 # Facts, marts and summaries
 
 
@@ -272,6 +311,24 @@ def approx_distinct_patients_by_month(spark: SparkSession, folder: str) -> DataF
     return marts.approx_distinct_patients_by_month(Context(spark, folder).stg_claims)
 
 
+def distinct_patients_by_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes one patient summary per month and answers every span of months from them."""
+    sketches = marts.patient_sketches(Context(spark, folder).stg_claims)
+    out = f"{run_folder(spark, 'distinct_patients_by_span')}/patient_sketches.parquet"
+    return marts.distinct_patients_by_span(sinks.write_table(sketches, out, "patient_sketches"))
+
+
+def kpi_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = Context(spark, folder)
+    claims = staging.stage_claims(ctx.claims, ctx.dims, extra=["received_at"])
+    return marts.kpi_restatement(claims, staging.stage_remits(ctx.remits, ctx.dims, extra=["received_at"]))
+
+
+def appeal_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    ctx = Context(spark, folder)
+    return recovery.appeal_recovery(ctx.denials, ctx.detected, ctx.unclassified, ctx.stg_remits)
+
+
 # Scoring against the labels
 
 
@@ -497,6 +554,10 @@ def fault_backtest(spark: SparkSession, folder: str) -> DataFrame:
 # The published run
 
 
+def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.build_warehouse(spark, Load.in_folder(folder), run_folder(spark, "warehouse"))
+
+
 def denial_run(spark: SparkSession, folder: str) -> DataFrame:
     return run_module.run(spark, Load.in_folder(folder), run_folder(spark, "denial_run")).patterns
 

@@ -82,6 +82,14 @@ LABELS_SCHEMA = T.StructType(
     ]
 )
 
+REVIEWS_SCHEMA = T.StructType(
+    [
+        T.StructField("claim_id", T.StringType()),
+        T.StructField("found_cause", T.StringType()),
+        T.StructField("review_date", T.TimestampNTZType()),
+    ]
+)
+
 PAYERS_SCHEMA = T.StructType(
     [
         T.StructField("payer_id", T.StringType()),

@@ -74,6 +74,11 @@ def read_labels(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """What billers found when they looked into denied claims by hand."""
+    return conform(_read_parquet(spark, path), schemas.REVIEWS_SCHEMA, ("claim_id", "found_cause"), f"denial reviews at {path}")
+
+
 def valid_dx_pairs(procedures: DataFrame) -> DataFrame:
     """One row per allowed (cpt_code, icd10_code) pair; a code listed twice counts once."""
     return (

@@ -1,8 +1,8 @@
 """Where the input tables of one load live.
 
 A load is a folder holding one Parquet dataset per table, named ``<table>.parquet``:
-``claims``, ``remits``, ``fault_labels`` and the lookups ``payers``, ``departments``,
-``procedure_codes`` and ``reason_codes``.
+``claims``, ``remits``, ``fault_labels``, ``denial_reviews`` and the lookups ``payers``,
+``departments``, ``procedure_codes`` and ``reason_codes``.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ class Load:
     departments: str
     procedures: str
     reason_codes: str
+    reviews: str | None = None
 
     @classmethod
     def in_folder(cls, folder: str) -> "Load":
@@ -37,6 +38,7 @@ class Load:
             departments=f"{base}/departments.parquet",
             procedures=f"{base}/procedure_codes.parquet",
             reason_codes=f"{base}/reason_codes.parquet",
+            reviews=f"{base}/denial_reviews.parquet",
         )
 
     def dimensions(self, spark: SparkSession) -> feeds.Dimensions:
@@ -50,3 +52,6 @@ class Load:
 
     def labels_df(self, spark: SparkSession) -> DataFrame:
         return feeds.read_labels(spark, self.labels)
+
+    def reviews_df(self, spark: SparkSession) -> DataFrame:
+        return feeds.read_reviews(spark, self.reviews)
