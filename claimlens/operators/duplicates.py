@@ -4,9 +4,8 @@ A duplicate group is the staged claims sharing patient, payer, procedure and ser
 date (NULLs group together).  Within a group the rows are ordered by submission date,
 NULLs last, then claim id; the first row is the original and every other row a repeat.
 
-Rows are first counted per group and claim id, then per group, both combined before
-their shuffle.  Only groups of two or more rows, a few percent of the claims, are then
-ordered to tell the original from its repeats.
+To find the repeats, the claims are dealt out by group once; counting the rows of a claim and
+ordering its group both use that one shuffle.  Clusters are totals, combined before theirs.
 """
 
 from __future__ import annotations
@@ -67,12 +66,9 @@ def duplicate_claims(stg_claims: DataFrame) -> DataFrame:
     Every staged claim takes part, paid or denied: the original of a repeated service is
     usually paid, so ranking only denials would mistake repeats for originals.
     """
-    per_claim = _per_claim(stg_claims)
-    groups = per_claim.groupBy(*GROUP_KEYS).agg(F.sum("claim_rows").alias("group_rows")).where("group_rows >= 2")
-    groups = groups.select(*[F.col(k).alias(f"g_{k}") for k in GROUP_KEYS])
-    shared = per_claim.join(groups, [per_claim[k].eqNullSafe(groups[f"g_{k}"]) for k in GROUP_KEYS])
+    columns = stg_claims.select(*GROUP_KEYS, "claim_id", "submission_date").repartition(*GROUP_KEYS)
     place = F.row_number().over(Window.partitionBy(*GROUP_KEYS).orderBy("first_key", "claim_id"))
-    return shared.withColumn("place", place).where("place > 1 or claim_rows > 1").select("claim_id").distinct()
+    return _per_claim(columns).withColumn("place", place).where("place > 1 or claim_rows > 1").select("claim_id").distinct()
 
 
 def group_originals(stg_claims: DataFrame) -> DataFrame:

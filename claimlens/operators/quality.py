@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimlens.functions.numeric import count_if
+from claimlens.functions.numeric import count_if, money
 from claimlens.operators.duplicates import group_originals
 from claimlens.schemas import CAUSES, LABEL_COLUMNS
 from claimlens.sources.feeds import Dimensions
@@ -59,10 +59,13 @@ def check_reconciliation(
     surface: DataFrame,
     mart: DataFrame,
     detected: DataFrame,
-    counts: DataFrame,
+    aligned: DataFrame,
 ) -> DataFrame:
     """Surface dollars equal denial dollars to the cent; mart claims equal raw claims
-    rows; true plus false positives equal the flagged rows."""
+    rows; the claims scored as true or false positives equal the flagged claims.
+
+    ``aligned`` holds the ``aligned_cells`` of the scoring.  Claims are compared there and
+    not rows, since a claim may rightly have several denials and labels."""
     dollars = (
         surface.select(F.lit("surface").alias("_src"), F.col("denied_dollars").cast("decimal(28,2)").alias("_v"))
         .union(denials.select(F.lit("denial"), F.col("denied_amount").cast("decimal(28,2)")))
@@ -81,15 +84,12 @@ def check_reconciliation(
         )
         .select(F.abs(F.col("_m") - F.col("_c")).alias("violations"))
     )
-    flagged = (
-        counts.select(F.lit("score").alias("_src"), (F.col("true_positives") + F.col("false_positives")).cast("long").alias("_v"))
-        .union(detected.select(F.lit("detected"), F.lit(1).cast("long")))
-        .agg(
-            F.coalesce(F.sum(F.when(F.col("_src") == "score", F.col("_v"))), F.lit(0)).alias("_s"),
-            F.coalesce(F.sum(F.when(F.col("_src") == "detected", F.col("_v"))), F.lit(0)).alias("_d"),
-        )
-        .select(F.abs(F.col("_s") - F.col("_d")).alias("violations"))
+    scored = aligned.where(F.col("d_rows").isNotNull()).select(
+        F.when(F.col("t_rows").isNull(), "false positive").otherwise("true positive").alias("_src"), "claim_id"
     )
+    claims_per_source = scored.union(detected.select(F.lit("detected"), "claim_id")).distinct().groupBy("_src").agg(F.count("claim_id").alias("_n"))
+    signed = F.when(F.col("_src") == "detected", -F.col("_n")).otherwise(F.col("_n"))
+    flagged = claims_per_source.agg(F.abs(F.sum(signed)).alias("violations"))
     return (
         _check("surface_dollars", dollars)
         .unionByName(_check("mart_claims", rows))
@@ -129,10 +129,12 @@ def check_detections(detected: DataFrame, stg_claims: DataFrame) -> DataFrame:
 
 def check_payment_band(remits: DataFrame, low: float = 0.45, high: float = 0.75) -> DataFrame:
     """Every paid remit pays between ``low`` and ``high`` of its billed amount, inclusive;
-    a paid remit billed at 0 is a violation."""
+    a paid remit billed at 0 is a violation.  Whole cents are compared with the exact band, so
+    a payment right at its end is inside."""
     paid = F.col("denial_flag") == F.lit(False)
-    share = F.try_divide(F.col("paid_amount"), F.col("billed_amount"))
-    outside = (F.col("billed_amount") == 0) | ~share.between(F.lit(low), F.lit(high))
+    billed = money("billed_amount")
+    ends = [billed * F.lit(str(share)).cast("decimal(9,6)") for share in (low, high)]
+    outside = (billed == 0) | ~money("paid_amount").between(F.least(*ends), F.greatest(*ends))
     return _check("payment_band", remits.agg(count_if(paid & F.coalesce(outside, F.lit(True))).alias("violations")))
 
 

@@ -65,23 +65,26 @@ def run(
     def write(name: str, df: DataFrame) -> DataFrame:
         return sinks.write_table(df, paths[name], name)
 
-    with ThreadPoolExecutor(max_workers=3) as pool:
+    with ThreadPoolExecutor(max_workers=4) as pool:
         denials_job = pool.submit(write, "fct_denials", staging.denial_facts(stg_claims, stg_remits, dims))
         mart_job = pool.submit(write, "mart_rcm_kpis", marts.monthly_kpis(stg_claims, stg_remits))
         repeats_job = pool.submit(
             sinks.write_table, duplicates.duplicate_claims(stg_claims), f"{base}/work/repeat_claim_ids.parquet", "repeat_claim_ids"
         )
+        counted = {name: pool.submit(feeds.count_rows, feed, name) for name, feed in (("claims", claims), ("remits", remits))}
         denials = denials_job.result()
         surface_job = pool.submit(write, "fct_leakage", marts.leakage_surface(denials))
         detected_job = pool.submit(write, "detected_leakage", detection.detect_leakage(denials, repeats_job.result()))
-        mart, surface, detected = mart_job.result(), surface_job.result(), detected_job.result()
+        detected = detected_job.result()
+        totals_job = pool.submit(marts.detection_totals(detected).first)
+        patterns = marts.leakage_patterns(detected, min_dollars, min_claims)
+        top = marts.top_patterns(patterns, 10).collect()
+        mart, surface, totals = mart_job.result(), surface_job.result(), totals_job.result()
+        input_rows = {name: job.result() for name, job in counted.items()}
 
     sinks.publish_views({"fct_denials": denials, "fct_leakage": surface, "mart_rcm_kpis": mart, "detected_leakage": detected})
-    input_rows = {"claims": feeds.count_rows(claims, "claims"), "remits": feeds.count_rows(remits, "remits")}
-    totals = detected.agg(F.count("*").alias("claims"), F.sum("denied_amount").alias("dollars")).first()
-    log.info("detection complete: %d flagged claims, %s flagged dollars", totals["claims"], totals["dollars"] or 0)
-    patterns = marts.leakage_patterns(detected, min_dollars, min_claims)
-    for row in marts.top_patterns(patterns, 10).collect():
+    log.info("detection complete: %d flagged claims, %s flagged dollars", *totals)
+    for row in top:
         log.info("pattern: %s", row.asDict())
     return RunResult(denials, surface, mart, detected, patterns, paths, input_rows)
 

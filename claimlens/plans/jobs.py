@@ -92,6 +92,10 @@ class Context:
     def surface(self) -> DataFrame:
         return marts.leakage_surface(self.denials)
 
+    @cached_property
+    def aligned(self) -> DataFrame:
+        return scoring.aligned_cells(self.labels, self.denials, self.detected)
+
     @cached_property
     def counts(self) -> DataFrame:
         return scoring.confusion_counts(self.labels, self.denials, self.detected)
@@ -458,7 +462,7 @@ def check_denials_only(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     ctx = WrittenContext(spark, folder, "check_reconciliation").written()
-    return ctx.work.result(quality.check_reconciliation(ctx.claims, ctx.denials, ctx.surface, ctx.mart, ctx.detected, ctx.counts))
+    return ctx.work.result(quality.check_reconciliation(ctx.claims, ctx.denials, ctx.surface, ctx.mart, ctx.detected, ctx.aligned))
 
 
 def check_kpi_complement(spark: SparkSession, folder: str) -> DataFrame:
@@ -485,7 +489,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
         [
             quality.check_one_to_one(ctx.stg_claims, ctx.stg_remits),
             quality.check_denials_only(ctx.denials, ctx.stg_remits),
-            quality.check_reconciliation(ctx.claims, ctx.denials, ctx.surface, ctx.mart, ctx.detected, ctx.counts),
+            quality.check_reconciliation(ctx.claims, ctx.denials, ctx.surface, ctx.mart, ctx.detected, ctx.aligned),
             quality.check_kpi_complement(ctx.mart),
             quality.check_detections(ctx.detected, ctx.stg_claims),
             quality.check_payment_band(ctx.remits),
@@ -548,7 +552,8 @@ def deny_injected(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fault_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    return backtest.fault_backtest(spark, Load.in_folder(folder), run_folder(spark, "fault_backtest"))
+    """Plants faults in claims that have none of their own, so the score is that of the rules."""
+    return backtest.fault_backtest(spark, Load.baseline_in_folder(folder), run_folder(spark, "fault_backtest"))
 
 
 # The published run

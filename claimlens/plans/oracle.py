@@ -1,11 +1,7 @@
 """Reference SQL for the jobs, in DuckDB's dialect, over the load's tables registered as
 views named ``claims``, ``remits``, ``fault_labels``, ``payers``, ``departments``,
-``procedure_codes`` and ``reason_codes``.
-
-Each ``<job>.sql`` file beside this module is one query.  A file may name, on a first
-line ``-- uses: a, b``, the shared building blocks it reads (themselves ``.sql`` files
-here); they are prepended as common table expressions in dependency order.
-"""
+``procedure_codes`` and ``reason_codes``.  Each ``<job>.sql`` file beside this module is one
+query."""
 
 from __future__ import annotations
 
@@ -14,40 +10,6 @@ from pathlib import Path
 HERE = Path(__file__).parent / "sql"
 
 
-def _uses(text: str) -> list[str]:
-    first = text.lstrip().splitlines()[0] if text.strip() else ""
-    if first.startswith("-- uses:"):
-        return [u.strip() for u in first[len("-- uses:"):].split(",") if u.strip()]
-    return []
-
-
-def _body(name: str) -> str:
-    return (HERE / f"{name}.sql").read_text()
-
-
-def _ordered(name: str, seen: list[str]) -> None:
-    for dep in _uses(_body(name)):
-        if dep not in seen:
-            _ordered(dep, seen)
-            seen.append(dep)
-
-
-def compose(name: str) -> str:
-    """The full SQL of ``name`` with its building blocks as CTEs."""
-    deps: list[str] = []
-    _ordered(name, deps)
-    body = _body(name).strip().rstrip(";")
-    if not deps:
-        return body
-    ctes = ",\n".join(f"{d} AS (\n{_body(d).strip().rstrip(';')}\n)" for d in deps)
-    lines = body.splitlines()
-    if lines and lines[0].startswith("-- uses:"):
-        body = "\n".join(lines[1:]).strip()
-    if body[:4].upper() == "WITH":
-        return f"WITH {ctes},\n{body[4:].lstrip()}"
-    return f"WITH {ctes}\n{body}"
-
-
 def oracle_queries() -> dict[str, str]:
     """Every job with a reference query, by job name."""
-    return {p.stem: compose(p.stem) for p in sorted(HERE.glob("*.sql")) if not p.stem.startswith("_")}
+    return {p.stem: p.read_text().strip().rstrip(";") for p in sorted(HERE.glob("*.sql"))}

@@ -1,4 +1,4 @@
 SELECT 'payment_band' AS "check", count(*) AS violations, count(*) = 0 AS passed
-FROM remits
+FROM (SELECT denial_flag, CAST(paid_amount AS DECIMAL(18, 2)) AS paid, CAST(billed_amount AS DECIMAL(18, 2)) AS billed FROM remits)
 WHERE denial_flag = false
-  AND (billed_amount = 0 OR NOT (paid_amount / billed_amount BETWEEN 0.45 AND 0.75))
+  AND (billed = 0 OR NOT (100 * paid BETWEEN 45 * billed AND 75 * billed))

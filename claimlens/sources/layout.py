@@ -7,7 +7,7 @@ A load is a folder holding one Parquet dataset per table, named ``<table>.parque
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +41,13 @@ class Load:
             reviews=f"{base}/denial_reviews.parquet",
         )
 
+    @classmethod
+    def baseline_in_folder(cls, folder: str) -> "Load":
+        """The folder's feed of claims and remits without faults, ``baseline_claims`` and
+        ``baseline_remits``, with the same lookups."""
+        base = folder.rstrip("/")
+        return replace(cls.in_folder(folder), claims=f"{base}/baseline_claims.parquet", remits=f"{base}/baseline_remits.parquet")
+
     def dimensions(self, spark: SparkSession) -> feeds.Dimensions:
         return feeds.load_dimensions(spark, self.payers, self.departments, self.procedures, self.reason_codes)
 

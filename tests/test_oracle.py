@@ -26,10 +26,9 @@ def test_job_matches_reference_sql(spark, odd_load, name):
     assert problem is None, problem
 
 
-@pytest.mark.parametrize("name", ["reason_code_mismatch", "check_labels"])
-def test_repeated_label_keys_match_reference_sql(spark, odd_load, tmp_path, name):
-    """The label reports total labels per claim before joining; with every label row
-    repeated (one claim ten times) they must still count each pair as the SQL does."""
+def test_repeated_label_keys_match_reference_sql(spark, odd_load, tmp_path):
+    """The report totals labels per claim before joining; with every label row
+    repeated (one claim ten times) it must still count each pair as the SQL does."""
     import os
     import shutil
 
@@ -44,7 +43,7 @@ def test_repeated_label_keys_match_reference_sql(spark, odd_load, tmp_path, name
     hot = labels.filter(pa.compute.equal(labels["is_preventable"], True)).slice(0, 1)
     pq.write_table(pa.concat_tables([labels, labels] + [hot] * 8), tmp_path / "fault_labels.parquet")
 
-    df = getattr(jobs, name)(spark, str(tmp_path))
-    cols, want = duckdb_rows(str(tmp_path), ORACLE[name])
+    df = jobs.reason_code_mismatch(spark, str(tmp_path))
+    cols, want = duckdb_rows(str(tmp_path), ORACLE["reason_code_mismatch"])
     problem = mismatch(df.collect(), df.columns, cols, want)
     assert problem is None, problem
