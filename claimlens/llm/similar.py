@@ -13,12 +13,15 @@ The join never compares all pairs:
    The bound is exact: it never drops a link.
 3. The other classes fetch their whole sets.  Three global orders of the shingles, each
    placing rarer ones first, give each class three prefixes; linked classes share a
-   shingle in every one of them.  The first order generates candidates, with length and
-   position bounds; the other two must agree before the sets themselves are compared.
-4. Candidates first meet only a few classes of each shingle's list, its heads, which
-   joins most of a large group even where many of its members do not link directly.
-   Then only classes outside the largest group of a list are compared with that list, so
-   a large group is not expanded into its pairs.
+   shingle in every one of them.
+4. The classes whose first prefixes share a shingle gather around one of them, its head, and
+   are compared with that.  Most near copies link there.
+5. Two of a head's classes differ by what just one of them changed against the head.  Where
+   one of them doesn't link with the head, they can only link if they share changes, so
+   the same prefix filter on the changes, rarest first, finds the candidates.  Near copies
+   that were each changed in their own way share none, however many there are.
+6. Candidates must share prefixes under the other two orders as well before their whole sets
+   are compared.
 """
 
 from __future__ import annotations
@@ -38,8 +41,8 @@ from claimlens.plans.workspace import WorkTables
 SCREENED = np.uint64(1 << 62)
 # Document ids (8 bytes each) that may be sent to every executor.
 MOST_BROADCAST = 4_000_000
-# Before the lists are compared in full, so many times each class meets up to HEADS others.
-TURNS, HEADS = 2, 4
+# Classes around one head that one task compares with it.
+AROUND = 5_000
 
 
 def _allowed(n: str, percent: int) -> Column:
@@ -86,8 +89,8 @@ def _hash_sets(docs: DataFrame, size: int, whole: bool) -> DataFrame:
 
 
 def _postings(sets: DataFrame, percent: int, work: WorkTables) -> tuple[DataFrame, DataFrame]:
-    """Each class with its prefixes under the second and third order, and the first
-    order's prefix as rows (shingle, class, n, place)."""
+    """Each class with its prefixes and its shared shingles, rarest first, and the first
+    order's prefix as rows (class, share of its shingles that no other has, shingle)."""
     every = sets.select("c", "n", F.explode("shingles").alias("s"))
     common = every.groupBy("s").agg(F.count("*").alias("df")).where("df > 1")
     shared = every.join(common, "s").groupBy("c", "n").agg(F.collect_list(F.struct("df", "s")).alias("shared"))
@@ -103,44 +106,64 @@ def _postings(sets: DataFrame, percent: int, work: WorkTables) -> tuple[DataFram
         shared.where(left > 0).select(
             "c",
             "n",
-            (F.col("n") - F.size("shared")).alias("own"),
             front(lambda x: [x["df"].alias("df")]).alias("p1"),
+            F.sort_array("shared")["s"].alias("shared"),
             front(lambda x: [rarity(x).alias("r"), F.xxhash64(x["s"]).alias("h")]).alias("p2"),
             front(lambda x: [rarity(x).alias("r"), F.xxhash64(x["s"], F.lit(3)).alias("h")]).alias("p3"),
         ),
         "prefixes",
     )
-    rows = prefixes.select("c", "n", "own", F.posexplode("p1").alias("place", "s"))
-    return prefixes, rows.select("s", "c", "n", (F.col("own") + F.col("place")).alias("place"))
-
-
-def _may_link(percent: int) -> Column:
-    """Length and position bounds for rows x and y that share a shingle: what is left of
-    either set from that shingle on must hold the overlap a link needs."""
-    return F.expr(
-        f"{100 + percent} * least(x.n - x.place, y.n - y.place) >= {percent} * (x.n + y.n)"
-        f" and 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"
-    )
-
-
-def _pairs(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b), a < b, of classes that share a shingle, may link and are in different
-    groups."""
-    met = left.alias("x").join(right.alias("y"), F.expr("x.s = y.s and x.g <> y.g") & _may_link(percent))
+    alone = (F.col("n") - F.size("shared")) / F.col("n")
+    return prefixes, prefixes.select("c", alone.alias("alone"), F.explode("p1").alias("s"))
+
+
+def _changes(postings: DataFrame, sets: DataFrame, prefixes: DataFrame, work: WorkTables) -> DataFrame:
+    """(h, c, n, head_n, d): the classes c around each head h, with the shingles d that only
+    one of the two has: first those of c, rarest first, then those of h, commonest first, as
+    few others lack these.  A shingle's head is, of the classes with it in their prefix, the one
+    least changed, which most near copies share and are closest to."""
+    first = F.min(F.struct("alone", F.xxhash64("c").alias("draw"), F.col("c").alias("h")))
+    heads = postings.groupBy("s").agg(first.alias("head"), F.count("*").alias("listed")).where("listed > 1")
+    around = work.keep(postings.join(heads.select("s", "head.h"), "s").where("c <> h").select("h", "c").distinct(), "around")
+    parts = around.groupBy("h").agg((F.count("*") / AROUND).cast("int").alias("last_part"))
+    dealt = around.join(parts, "h").withColumn("part", F.pmod(F.xxhash64("c"), F.col("last_part") + 1).cast("int"))
+    ordered = sets.join(prefixes.select("c", "shared"), "c").select("c", "n", F.concat(F.array_except("shingles", "shared"), "shared").alias("x"))
+    centres = parts.join(ordered.select(F.col("c").alias("h"), F.col("n").alias("head_n"), F.col("x").alias("y")), "h")
+    centres = centres.select("h", "head_n", "y", F.explode(F.sequence(F.lit(0), "last_part")).alias("part"))
+    both = dealt.join(ordered, "c").join(centres, ["h", "part"])
+    return both.select("h", "c", "n", "head_n", F.concat(F.array_except("x", "y"), F.array_except(F.reverse("y"), "x")).alias("d"))
+
+
+def _near(percent: int) -> str:
+    """A class links with its head."""
+    return f"{100 - percent} * (n + head_n) >= {100 + percent} * size(d)"
+
+
+def _candidates(changes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b), a < b, of classes around one head that may link though one of them, x,
+    doesn't link with the head.
+
+    Sets of n and m shingles link when at most (100 - percent) / (100 + percent) * (n + m)
+    are in one of them only.  So x and y have to share at least half of
+    size(dx) + size(dy) less that number.  Each side's prefix follows from the least that this can
+    be for any partner; the number itself, with the places of the shared change, is tested per row."""
+    more, less = 100 + percent, 100 - percent
+    size = changes.withColumn("size", F.size("d").cast("long"))
+
+    def prefix(rows: DataFrame, least: str) -> DataFrame:
+        shared = F.greatest(F.lit(1), F.expr(f"size - div({less} * n, {percent})"), F.expr(least))
+        front = F.slice("d", F.lit(1), F.greatest(F.lit(0), F.col("size") - shared + 1).cast("int"))
+        return rows.select("h", "c", "n", "size", F.posexplode(front).alias("place", "e"))
+
+    apart = prefix(size.where(f"not ({_near(percent)})"), f"div({more} * size - {less} * (n + head_n) + {2 * more - 1}, {2 * more})")
+    every = prefix(size, f"div({more} * size - {less} * (n - head_n), {2 * more}) + 1")
+    enough = f"{2 * more} * least(x.size - x.place, y.size - y.place) >= {more} * (x.size + y.size) - {less} * (x.n + y.n)"
+    met = apart.alias("x").join(every.alias("y"), F.expr(f"x.h = y.h and x.e = y.e and x.c <> y.c and {enough}"))
     return met.select(F.least("x.c", "y.c").alias("a"), F.greatest("x.c", "y.c").alias("b")).distinct()
 
 
-def _head_pairs(grouped: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Pairs of each class with the heads of its shingles' lists.  A head is the class that
-    comes first in one of ``HEADS`` pseudorandom orders, which the shingle picks, so near
-    copies meet the same few heads; every turn has other orders."""
-    ranked = grouped.withColumn("rank", F.xxhash64("c", F.pmod("s", F.lit(HEADS)), F.lit(turn)))
-    first = ranked.groupBy("s").agg(F.min("rank").alias("rank"), F.count("*").alias("listed")).where("listed > 1")
-    return _pairs(ranked.join(first.drop("listed"), ["s", "rank"]), grouped, percent)
-
-
 def _verified(pairs: DataFrame, sets: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that share prefixes under the other orders and really link."""
+    """The pairs (a, b) that share prefixes under the other orders too and really link."""
     full = sets.join(prefixes.select("c", "p2", "p3"), "c")
     side = lambda name: full.select(F.col("c").alias(name), F.struct("n", "shingles", "p2", "p3").alias(f"{name}_set"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
@@ -149,7 +172,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, prefixes: DataFrame, percent: i
     return common.where(f"100 * common >= {percent} * (total - common)").select("a", "b")
 
 
-def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def similar_groups(
+    docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text", most_broadcast: int = MOST_BROADCAST
+) -> DataFrame:
     """One row per row of ``docs``: (doc_id, n_shingles, component_id).
 
     ``size`` is the words per shingle and ``percent`` the least similarity, in whole
@@ -182,25 +207,17 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, id_column:
     work.release(screened)
 
     wanted = classes.select(F.col("id").alias("wanted")).distinct()
-    if classes.count() <= MOST_BROADCAST:
+    if classes.count() <= most_broadcast:
         wanted = F.broadcast(wanted)  # else both sides are shuffled by id
     chosen = docs.join(wanted, F.expr("id <=> wanted"), "left_semi")
     sets = _hash_sets(chosen, size, whole=True).drop("id").join(classes.select("k1", "k2", "c"), ["k1", "k2"])
     sets = work.keep(sets.select("c", "n", "shingles").dropDuplicates(["c"]), "sets")
     prefixes, postings = _postings(sets, percent, work)
 
-    links, grouped = None, work.keep(postings.withColumn("g", F.col("c")), "grouped")
-    for turn in range(TURNS):
-        found = work.keep(_verified(_head_pairs(grouped, turn, percent), sets, prefixes, percent), "links")
-        links = found if links is None else links.union(found)
-        parts = connected_components(links, work).select(F.col("node").alias("c"), F.col("component").alias("g"))
-        grouped = work.keep(postings.join(parts, "c", "left").withColumn("g", F.coalesce("g", "c")), "grouped")
-
-    # What is still apart: classes outside the largest group of a shingle's list.
-    main = grouped.groupBy("s", "g").count().groupBy("s").agg(F.max_by("g", "count").alias("main"))
-    apart = grouped.join(main, "s").where("g <> main")
-    more = _verified(_pairs(apart, grouped, percent), sets, prefixes, percent)
-    groups = connected_components(links.union(more), work)
+    changes = work.keep(_changes(postings, sets, prefixes, work), "changes")
+    near = changes.where(_near(percent)).select(F.col("h").alias("a"), F.col("c").alias("b"))
+    links = near.union(_verified(_candidates(changes, percent), sets, prefixes, percent))
+    groups = connected_components(links, work)
 
     members = classes.join(groups.withColumnRenamed("node", "c"), "c").select("k1", "k2", F.col("component").alias("g"))
     least = seen.where("n > 0").groupBy("k1", "k2").agg(F.min("id").alias("least")).join(members, ["k1", "k2"], "left")
