@@ -35,6 +35,12 @@ def rule_coverage_alert(denials: DataFrame, unclassified: DataFrame, threshold:
         F.count(F.when(~F.col("_u"), F.lit(1))).alias("_denials"),
         zero_money(F.sum(F.when(F.col("_u"), F.col("denied_amount")))).alias("unclassified_dollars"),
     ).where(F.col("_denials") > 0)
+    return coverage_alert(monthly, threshold)
+
+
+def coverage_alert(monthly: DataFrame, threshold: float = 0.2) -> DataFrame:
+    """``rule_coverage_alert`` from monthly totals: (service_month, denied_dollars,
+    unclassified_dollars)."""
     shared = monthly.withColumn("unclassified_share", ratio("unclassified_dollars", "denied_dollars"))
     over = F.coalesce(F.col("unclassified_share") > F.lit(threshold), F.lit(False))
     flagged = shared.withColumn("_over", over)
