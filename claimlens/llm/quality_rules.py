@@ -1,18 +1,18 @@
-"""Quality rules: text statistics and lines that a site repeats across its documents."""
+"""Quality rules: text statistics, and lines that many documents of a host carry.
+
+Such lines are removed, and documents that consist of little else are rejected."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.lines import SPACE, is_frequent, with_frequent_lines
+from claimlens.llm.lines import SPACE, let as _let, unused, with_frequent_lines, without_lines
 
 WINDOW = 8
-
-
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once."""
-    return F.transform(F.array(value), body)[0]
+# A phrase, heading or quotation may stand in so many documents of a host; beyond that the host
+# puts it there.
+MOST_DOCUMENTS = 10
 
 
 def _words(text: Column) -> Column:
@@ -51,41 +51,39 @@ def repeated_words(text: Column) -> Column:
 def quality_rules(
     docs: DataFrame,
     text: str = "text",
-    site: str = "source",
-    line_share: float = 0.08,
-    least_pages: int = 3,
+    host: str = "source",
+    most_documents: int = MOST_DOCUMENTS,
     most_removed: float = 0.5,
     least_words: int = 20,
     most_repeated: int = 30,
 ) -> DataFrame:
-    """``docs`` with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, n_frequent_words and kept.
-
-    A document fails the base rules with fewer than ``least_words`` words or more than
-    ``most_repeated`` percent of them in repeated 8-word windows.  Beyond that, lines
-    carried by more than ``line_share`` of a site's different documents (and at least
-    ``least_pages``) count as removed; a document that loses more than ``most_removed``
-    of its words that way is depleted and not kept.  A null text has no words and fails;
-    documents with a null site form a site of their own.  Every row is judged by itself,
+    """``docs`` with frequent lines cut from ``text``, and n_words, word_chars, n_symbols,
+    n_dup_lines, n_repeat_words, base_failed, n_frequent_words and kept.
+
+    The statistics describe the text as it was.  A document fails the base rules with fewer
+    than ``least_words`` words or more than ``most_repeated`` percent of them in repeated 8-word
+    windows.  Lines that more than ``most_documents`` different documents of the host carry are
+    removed; a document that loses more than ``most_removed`` of its words that way is depleted
+    and not kept.  A null text has no words and fails;
+    documents with a null host form a host of their own.  Every row is judged by itself,
     so repeated rows get the same verdict.  Columns of ``docs`` with the names above are
     replaced; an empty table gives no rows.  Only line hashes are shuffled, never texts,
-    unless the sites' lists outgrow the planner's broadcast limit.
+    unless the hosts' lists outgrow the planner's broadcast limit.
     """
-    made = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "n_frequent_words", "kept", "frequent", "site_key"]
-    docs = docs.drop(*[c for c in made if c not in (text, site)])
+    made = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "n_frequent_words", "kept"]
+    docs = docs.drop(*[c for c in made if c not in (text, host)])
     body = F.coalesce(F.col(text), F.lit(""))
     worded = F.filter(F.split(body, "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]"))
-    frequent_words = F.aggregate(
-        F.filter(F.split(body, "\n"), is_frequent), F.lit(0), lambda n, x: n + F.regexp_count(x, F.lit("[^\\x20\\x09-\\x0D]+"))
-    )
-    out = with_frequent_lines(docs, site, text, line_share, least_pages).select(
-        *[F.col(c) for c in docs.columns],
+    frequent, cut = unused(docs, "frequent"), unused(docs, "cut")
+    judged = with_frequent_lines(docs, host, text, most_documents, 0.0, frequent).withColumn(cut, without_lines(text, frequent))
+    out = judged.select(
+        *[F.col(f"{cut}.text").alias(c) if c == text else F.col(c) for c in docs.columns],
         F.regexp_count(body, F.lit("[^\\x20\\x09-\\x0D]+")).cast("long").alias("n_words"),
         F.length(F.regexp_replace(body, SPACE, "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace(body, "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         _let(worded, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(body).alias("n_repeat_words"),
-        F.when(F.col("frequent").isNotNull(), frequent_words).otherwise(0).cast("long").alias("n_frequent_words"),
+        F.col(f"{cut}.words").alias("n_frequent_words"),
     )
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     depleted = F.col("n_frequent_words") > most_removed * F.col("n_words")
