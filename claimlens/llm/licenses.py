@@ -2,8 +2,8 @@
 
 A block is one line or several consecutive ones, so that wrapped notices are found: from
 every line on, as many as the longest template can span.  It matches a template when it
-holds at least a given share of the template's distinct words, and its first and last line
-both add to them.  The template words are ordered by how many documents use
+holds at least a given share of the template's distinct words, among them all that name the
+version or variant, and its first and last line both add to them.  The template words are ordered by how many documents use
 them, rarest first.  A block that reaches the share must hold one of the template's first
 words in that order (the prefix), have enough distinct words (length), and, counted from
 the first word they share, the template must have enough words left (position).  Only
@@ -21,18 +21,33 @@ WORD = "[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 # Word sequences that name a license wherever they stand, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-GPL_GRANT = "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version "
+GRANT = "you can redistribute it and or modify it under the terms of the gnu {} as published by the free software foundation either version {}"
+SHORT = "licensed under the gnu {} version {}"
+
+
+def _gnu(name: str, version: str) -> str:
+    return GRANT.format(name, version) + "\n" + SHORT.format(name, version)
+
 
 # Notices as projects print them, by the label they earn; one label's notices are lines.
 TEMPLATES = {
-    "mit": "released under the mit license",
+    "mit": "released under the mit license\nspdx license identifier mit",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
-    "apache-2.0": "licensed under the apache license version 2 0",
-    "gpl-3.0": "this work is licensed under the gnu general public license version 3\n" + GPL_GRANT + "3",
-    "gpl-2.0": "this work is licensed under the gnu general public license version 2\n" + GPL_GRANT + "2",
-    "lgpl-3.0": "this library is licensed under the gnu lesser general public license version 3",
-    "mpl-2.0": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
+    "apache-2.0": "licensed under the apache license version 2 0\nspdx license identifier apache 2 0",
+    "gpl-1.0": _gnu("general public license", "1"),
+    "gpl-2.0": _gnu("general public license", "2"),
+    "gpl-3.0": _gnu("general public license", "3"),
+    "lgpl-2.1": _gnu("lesser general public license", "2 1"),
+    "lgpl-3.0": _gnu("lesser general public license", "3"),
+    "agpl-3.0": _gnu("affero general public license", "3"),
+    "mpl-2.0": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "epl-2.0": "made available under the terms of the eclipse public license 2 0",
+    "bsl-1.0": "distributed under the boost software license version 1 0",
+    "zlib": "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+    "cc0-1.0": "creative commons cc0 1 0 universal\nto the extent possible under law has waived all copyright and related or neighboring rights to this work",
     "cc-by-nc-sa-4.0": "licensed under cc by nc sa 4 0\ncreative commons attribution noncommercial sharealike 4 0 international license",
     "cc-by-nc-nd-4.0": "licensed under cc by nc nd 4 0\ncreative commons attribution noncommercial noderivatives 4 0 international license",
     "cc-by-nc-4.0": "licensed under cc by nc 4 0\ncreative commons attribution noncommercial 4 0 international license",
@@ -41,6 +56,19 @@ TEMPLATES = {
     "cc-by-4.0": "licensed under cc by 4 0\ncreative commons attribution 4 0 international license",
 }
 
+# Words that tell licenses of one family apart, those of equal meaning together.  A block must
+# hold the template's and no others.  Version numbers must be there too, but others may
+# stand beside them.
+VARIANTS = (("lesser",), ("affero",), ("noncommercial", "nc"), ("sharealike", "sa"), ("noderivatives", "nd"))
+VERSIONS = ("1", "2", "3", "4")
+
+
+def distinctions(notice: str) -> tuple[list[str], list[str]]:
+    """The words that a block must hold to match the notice, and those that it must not."""
+    words = set(notice.split())
+    needed = [w for w in (*VERSIONS, *(w for kind in VARIANTS for w in kind)) if w in words]
+    return needed, [w for kind in VARIANTS if not words & set(kind) for w in kind]
+
 
 def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
@@ -86,8 +114,8 @@ def template_matches(docs: DataFrame, least: float, templates: dict[str, str]) -
     for label, notice in notices:
         order = sorted(set(notice.split()), key=rank.get)
         need = -int(-least * len(order) // 1)
-        rows += [(word, label, order, place, need) for place, word in enumerate(order[: len(order) - need + 1])]
-    prefixes = spark.createDataFrame(rows, "word string, label string, template array<string>, place int, need int")
+        rows += [(word, label, order, place, need, *distinctions(notice)) for place, word in enumerate(order[: len(order) - need + 1])]
+    prefixes = spark.createDataFrame(rows, "word string, label string, template array<string>, place int, need int, needed array<string>, barred array<string>")
     front = F.array(*map(F.lit, sorted({r[0] for r in rows})))
 
     # Of each line only its number of words and the templates' words in it are needed.
@@ -106,6 +134,7 @@ def template_matches(docs: DataFrame, least: float, templates: dict[str, str]) -
     hits = hits.where((F.size("block") >= F.col("need")) & (F.size("template") - F.col("place") >= F.col("need")))
     held = lambda words: F.size(F.array_intersect("template", words))
     hits = hits.withColumn("held", held("block")).where("held >= need")
+    hits = hits.where((F.size(F.array_except("needed", "block")) == 0) & ~F.arrays_overlap("barred", "block"))
     hits = hits.where((F.col("held") > held("no_first")) & (F.col("held") > held("no_last")))
     # Notices resemble each other; the label is that of the template held best from a line on.
     best = hits.groupBy("row", "start").agg(F.max(F.struct((F.col("held") / F.size("template")).alias("share"), -F.col("k"), "held", "label")).alias("best"))

@@ -258,6 +258,45 @@ def test_license_scan(spark, odd, none):
     assert licenses.license_scan(none).count() == 0
 
 
+GNU = """you can redistribute it and/or modify it under the terms of the GNU
+{} Public License as published by the Free Software
+Foundation, either version {} of the License, or (at your option) any later version."""
+
+
+def plain_labels(text: str) -> set[str]:
+    """Tries every block of lines with every notice."""
+    lines = [re.findall("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+", line.lower()) for line in text.split("\n")]
+    lines = [line for line in lines if line]
+    notices = [(label, n.split()) for label, ns in licenses.TEMPLATES.items() for n in ns.split("\n")]
+    longest, found = max(len(n) for _, n in notices), set()
+    for start in range(len(lines)):
+        fits = []
+        for k in range(1, longest + 1):
+            if start + k > len(lines) or sum(map(len, lines[start + 1 : start + k - 1])) > longest - 2:
+                break
+            block, no_first, no_last = ({w for line in lines[a:b] for w in line} for a, b in ((start, start + k), (start + 1, start + k), (start, start + k - 1)))
+            for label, notice in notices:
+                words = set(notice)
+                needed, barred = licenses.distinctions(" ".join(notice))
+                held = len(words & block)
+                if 100 * held >= 85 * len(words) and held > max(len(words & no_first), len(words & no_last)) and set(needed) <= block and not block & set(barred):
+                    fits.append((held / len(words), -k, held, label))
+        if fits:
+            found.add(max(fits)[3])
+    return found
+
+
+def test_license_labels_equal_a_plain_search(spark):
+    draw, notices = random.Random(8), [n for ns in licenses.TEMPLATES.values() for n in ns.split("\n")]
+    texts = []
+    for _ in range(150):
+        words = [w for n in draw.sample(notices, draw.randint(1, 2)) for w in n.split() if draw.random() > 0.06] + prose(draw.randrange(99), 5).split()
+        texts.append("".join(w + ("\n" if draw.random() < 0.12 else " ") for w in words))
+    got = licenses.license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    base = {"mit", "gpl", "apache"}
+    assert {r["doc_id"]: set(filter(None, r["labels"].split(","))) - base for r in got} == {i: plain_labels(t) - base for i, t in enumerate(texts)}
+
+
 def test_wrapped_license_notices(spark):
     notices = {
         "mit-grant": "# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files (the \"Software\"), to deal",
@@ -266,6 +305,14 @@ def test_wrapped_license_notices(spark):
         "cc-by-4.0": "under a Creative Commons Attribution 4.0\nInternational License.",
         "cc-by-nc-4.0,mit": "Released under the MIT\nLicense.\nLicensed under CC BY-NC 4.0",
         "gpl,gpl-2.0": "This work is licensed under the GNU General Public License, version\n2.",
+        "gpl,gpl-3.0": "This library is licensed under the GNU General Public License version 3",
+        "gpl,lgpl-2.1": GNU.format("Lesser General", "2.1"),
+        "agpl-3.0,gpl": GNU.format("Affero General", "3"),
+        "gpl,gpl-1.0": GNU.format("General", "1"),
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that",
+        "cc0-1.0": "Creative Commons CC0 1.0 Universal",
+        "cc-by-nc-sa-4.0": "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License (CC BY-NC-SA 4.0)",
+        "gpl": "under some version of the GNU General Public License",
     }
     docs = spark.createDataFrame([(i, f"Intro\n\n{t}\nmore") for i, t in enumerate(notices.values())], "doc_id long, text string")
     got = {r["doc_id"]: r["labels"] for r in licenses.license_scan(docs).collect()}
