@@ -9,6 +9,9 @@ back to its SQL warehouse folder, the other location a cluster configures as sha
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +31,23 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/claimlens/{name}-{uuid.uuid4().hex}"
 
 
+_INSIDE: ContextVar[list[WorkTables] | None] = ContextVar("work tables of the block", default=None)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """The tables that ``WorkTables`` write inside the block, results included, go at its end;
+    what the block makes of them has to be written elsewhere by then."""
+    made: list[WorkTables] = []
+    before = _INSIDE.set(made)
+    try:
+        yield
+    finally:
+        _INSIDE.reset(before)
+        for tables in made:
+            tables.drop(result=True)
+
+
 class WorkTables:
     """The tables one run writes to cut lineage, and what remains of them.
 
@@ -42,6 +62,9 @@ class WorkTables:
         self._made: list[str] = []
         self._count = 0
         self._path_of: dict[int, str] = {}
+        self._result: str | None = None
+        if (inside := _INSIDE.get()) is not None:
+            inside.append(self)
 
     def _write(self, df: DataFrame, path: str) -> DataFrame:
         df.write.parquet(path)
@@ -62,10 +85,14 @@ class WorkTables:
     def result(self, df: DataFrame) -> DataFrame:
         out = self._write(df, f"{self.folder}/result")
         self.drop()
+        self._result = f"{self.folder}/result"
         return out
 
-    def drop(self) -> None:
-        """Remove the tables that ``keep`` made in this run."""
+    def drop(self, result: bool = False) -> None:
+        """Remove the tables that ``keep`` made in this run, and the result if asked to."""
+        if result and self._result:
+            self._made.append(self._result)
+            self._result = None
         self._remove(list(self._made))
 
     def _remove(self, paths: list[str]) -> None:
