@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from claimlens.llm.lines import unused
 from claimlens.llm.text import mix
 from claimlens.plans.workspace import WorkTables
 
@@ -142,8 +143,9 @@ def _sized(docs: DataFrame, text: str, source: str) -> list:
 
 
 def mixture_sizes(docs: DataFrame, id_column: str = "doc_id", text: str = "text", source: str = "source", block_words: int = 128, seed: int = 7) -> DataFrame:
-    """(doc_id, size, source_size, target, taken), one row per document: ``taken`` counts
-    the words of it in the mixture, repeats included.
+    """(doc_id, size, source_size, target, taken, shards), one row per document: ``taken`` counts
+    the words of it in the mixture, repeats included, and ``shards`` lists the output shards
+    that hold some of them.
 
     A null text has no words; a null source is a source.  Repeated rows are documents of
     their own, and null ids are kept.  The same rows and seed give the same mixture up to
@@ -153,9 +155,9 @@ def mixture_sizes(docs: DataFrame, id_column: str = "doc_id", text: str = "text"
     work = WorkTables(docs.sparkSession, "mixing")
     sizes = work.keep(docs.select("doc_id", *_sized(docs, "text", "source"), F.monotonically_increasing_id().alias("row")), "sizes")
     targets, parts = mix_sources(sizes, work, block_words, seed)
-    taken = parts.groupBy("row").agg(F.sum(F.col("end") - F.col("start")).alias("taken"))
+    taken = parts.groupBy("row").agg(F.sum(F.col("end") - F.col("start")).alias("taken"), F.sort_array(F.collect_set("shard")).alias("shards"))
     out = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).join(taken, "row", "left")
-    return work.result(out.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+    return work.result(out.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), F.coalesce("shards", F.array().cast("array<bigint>")).alias("shards")))
 
 
 @F.pandas_udf(StringType())
@@ -172,24 +174,30 @@ def _cut(text: pd.Series, start: pd.Series, end: pd.Series) -> pd.Series:
     return pd.Series([one(*row) for row in zip(text, start, end, strict=True)], dtype=object)
 
 
-def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source", block_words: int = 1024, seed: int = 7) -> DataFrame:
-    """The mixture as documents with the columns of ``docs``.
+def mixed_documents(docs: DataFrame, text: str = "text", source: str = "source", block_words: int = 1024, seed: int = 7, written: bool = True) -> DataFrame:
+    """The mixture as documents with the columns of ``docs``, in the order of its shards, so that
+    a trainer that reads on meets the sources in their proportions.
 
     A pass over a source yields each of its documents once: whole, or, when the mixture
-    takes only some blocks of it, each run of words taken as a document.  Documents
-    without words are dropped; null sources and repeated rows count as in
-    ``mixture_sizes``.
+    takes only some blocks of it, each run of words taken as a document.  A document that
+    spans blocks is in the shard of its first one.  Documents without words are dropped; null
+    sources and repeated rows count as in ``mixture_sizes``.  An empty table gives no rows.
+    With ``written`` false the caller writes the result, and the work tables stay until then.
     """
     work = WorkTables(docs.sparkSession, "mixing")
-    stored = work.keep(docs.withColumn("_row", F.monotonically_increasing_id()), "documents")
-    sizes = work.keep(stored.select(*_sized(docs, text, source), F.col("_row").alias("row")), "sizes")
+    row, taken_row = unused(docs, "row"), unused(docs, "taken_row")
+    stored = work.keep(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
+    sizes = work.keep(stored.select(*_sized(docs, text, source), F.col(row).alias("row")), "sizes")
     _, parts = mix_sources(sizes, work, block_words, seed)
     last = Window.partitionBy("row", "turn").orderBy("start")
     fresh = F.when(F.col("start") == F.lag("end").over(last), 0).otherwise(1)
     runs = parts.withColumn("fresh", fresh).withColumn("run", F.sum("fresh").over(last))
-    runs = runs.groupBy("row", "turn", "run").agg(F.min("start").alias("_start"), F.max("end").alias("_end"))
-    runs = runs.join(sizes.select("row", "size"), "row").select(F.col("row").alias("_of_row"), "_start", "_end", F.expr("_start = 0 and _end = size").alias("_whole"))
-    taken = stored.join(runs, F.col("_row") == F.col("_of_row"))
-    some = _cut(F.when(~F.col("_whole"), F.col(text)), "_start", "_end")
-    columns = [F.when(F.col("_whole"), F.col(text)).otherwise(some).alias(c) if c == text else F.col(c) for c in docs.columns]
-    return work.result(taken.select(*columns))
+    runs = runs.groupBy("row", "turn", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("shard", "start").alias("shard"))
+    piece = F.struct("shard", "start", "end", F.expr("start = 0 and end = size").alias("whole"))
+    runs = runs.join(sizes.select("row", "size"), "row").select(F.col("row").alias(taken_row), piece.alias(f"{taken_row}_piece"))
+    taken = stored.join(runs, F.col(row) == F.col(taken_row))
+    at = F.col(f"{taken_row}_piece")
+    some = _cut(F.when(~at["whole"], F.col(text)), at["start"], at["end"])
+    columns = [F.when(at["whole"], F.col(text)).otherwise(some).alias(c) if c == text else F.col(c) for c in docs.columns]
+    placed = taken.select(*columns, at["shard"].alias(taken_row)).repartitionByRange(taken_row).sortWithinPartitions(taken_row).drop(taken_row)
+    return work.result(placed) if written else placed
