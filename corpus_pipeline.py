@@ -15,7 +15,7 @@ from claimlens.llm.line_dedup import drop_site_lines
 from claimlens.llm.mixing import mixed_documents
 from claimlens.llm.quality_rules import quality_rules
 from claimlens.llm.similar import similar_groups
-from claimlens.plans.workspace import WorkTables
+from claimlens.plans.workspace import WorkTables, temporary_tables
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -24,8 +24,8 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return quality_rules(docs).where("kept").select(*docs.columns)
+    """Documents that pass the quality rules, without the lines that their host repeats."""
+    return _recounted(quality_rules(docs).where("kept").select(*docs.columns))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -34,15 +34,17 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
+    """The document with the smallest id of each group of near-duplicates.  Documents without
+    an id stay, and rows that share an id stay or go together."""
     groups = similar_groups(docs, size=5, percent=80)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    first = F.max(F.col("doc_id") == F.col("component_id"))
+    others = groups.groupBy("doc_id").agg(first.alias("first")).where("not first").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents in the proportions of their sources' weights."""
-    return _recounted(mixed_documents(docs))
+    return _recounted(mixed_documents(docs, written=False))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -62,7 +64,11 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the folder's documents."""
     work = WorkTables(spark, "pipeline")
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs, before = spark.read.parquet(f"{folder}/documents.parquet"), None
     for name, stage in STAGES[:-1]:
-        docs = work.keep(stage(spark, docs, folder), name.replace(" ", "-"))
+        with temporary_tables():
+            docs = work.keep(stage(spark, docs, folder), name.replace(" ", "-"))
+        if before is not None:
+            work.release(before)
+        before = docs
     return work.result(STAGES[-1][1](spark, docs, folder))
