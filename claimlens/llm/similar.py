@@ -45,6 +45,12 @@ MOST_BROADCAST = 4_000_000
 AROUND = 5_000
 
 
+def sized(ids: DataFrame, most: int = MOST_BROADCAST) -> DataFrame:
+    """``ids`` to join texts with: sent to every executor when there are at most ``most``, so the
+    texts stay where they are; else both sides are shuffled."""
+    return F.broadcast(ids) if ids.count() <= most else ids
+
+
 def _allowed(n: str, percent: int) -> Column:
     """How many of its n shingles a linked document's partner may lack."""
     return F.expr(f"{n} - div({percent} * {n} + 99, 100)")
@@ -207,9 +213,7 @@ def similar_groups(
     work.release(screened)
 
     wanted = classes.select(F.col("id").alias("wanted")).distinct()
-    if classes.count() <= most_broadcast:
-        wanted = F.broadcast(wanted)  # else both sides are shuffled by id
-    chosen = docs.join(wanted, F.expr("id <=> wanted"), "left_semi")
+    chosen = docs.join(sized(wanted, most_broadcast), F.expr("id <=> wanted"), "left_semi")
     sets = _hash_sets(chosen, size, whole=True).drop("id").join(classes.select("k1", "k2", "c"), ["k1", "k2"])
     sets = work.keep(sets.select("c", "n", "shingles").dropDuplicates(["c"]), "sets")
     prefixes, postings = _postings(sets, percent, work)
