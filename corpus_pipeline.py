@@ -14,7 +14,7 @@ from claimlens.llm import jobs
 from claimlens.llm.line_dedup import drop_site_lines
 from claimlens.llm.mixing import mixed_documents
 from claimlens.llm.quality_rules import quality_rules
-from claimlens.llm.similar import similar_groups
+from claimlens.llm.similar import similar_groups, sized
 from claimlens.plans.workspace import WorkTables, temporary_tables
 
 
@@ -39,7 +39,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     groups = similar_groups(docs, size=5, percent=80)
     first = F.max(F.col("doc_id") == F.col("component_id"))
     others = groups.groupBy("doc_id").agg(first.alias("first")).where("not first").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(sized(others), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
