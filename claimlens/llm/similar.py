@@ -125,9 +125,9 @@ def _postings(sets: DataFrame, percent: int, work: WorkTables) -> tuple[DataFram
 
 def _changes(postings: DataFrame, sets: DataFrame, prefixes: DataFrame, work: WorkTables) -> DataFrame:
     """(h, c, n, head_n, d): the classes c around each head h, with the shingles d that only
-    one of the two has: first those of c, rarest first, then those of h, commonest first, as
-    few others lack these.  A shingle's head is, of the classes with it in their prefix, the one
-    least changed, which most near copies share and are closest to."""
+    one of the two has, those first in which fewest classes around h differ from it.  A shingle's
+    head is, of the classes with it in their prefix, the one least changed, which most near
+    copies share and are closest to."""
     first = F.min(F.struct("alone", F.xxhash64("c").alias("draw"), F.col("c").alias("h")))
     heads = postings.groupBy("s").agg(first.alias("head"), F.count("*").alias("listed")).where("listed > 1")
     around = work.keep(postings.join(heads.select("s", "head.h"), "s").where("c <> h").select("h", "c").distinct(), "around")
@@ -137,7 +137,10 @@ def _changes(postings: DataFrame, sets: DataFrame, prefixes: DataFrame, work: Wo
     centres = parts.join(ordered.select(F.col("c").alias("h"), F.col("n").alias("head_n"), F.col("x").alias("y")), "h")
     centres = centres.select("h", "head_n", "y", F.explode(F.sequence(F.lit(0), "last_part")).alias("part"))
     both = dealt.join(ordered, "c").join(centres, ["h", "part"])
-    return both.select("h", "c", "n", "head_n", F.concat(F.array_except("x", "y"), F.array_except(F.reverse("y"), "x")).alias("d"))
+    found = both.select("h", "c", "n", "head_n", F.concat(F.array_except("x", "y"), F.array_except("y", "x")).alias("d"))
+    every = work.keep(found, "differences").select("h", "c", "n", "head_n", F.explode("d").alias("e"))
+    often = every.groupBy("h", "e").agg(F.count("*").alias("k"))
+    return every.join(often, ["h", "e"]).groupBy("h", "c", "n", "head_n").agg(F.sort_array(F.collect_list(F.struct("k", "e")))["e"].alias("d"))
 
 
 def _near(percent: int) -> str:
