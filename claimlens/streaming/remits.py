@@ -21,15 +21,12 @@ and ``claim_ledger`` read the latest, so there is a whole table at any time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from datetime import date
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from claimlens import schemas
 from claimlens.functions.numeric import count_if, money
@@ -115,31 +112,22 @@ def monthly_kpis_stream(
 COVERAGE = "service_month date, denials long, denied_cents long, unclassified_cents long"
 
 
-def _coverage_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new denials of one claim change in its months' totals.  The state holds whether one
-    of its denials has a cause, and until then its dollars per month, which count as
-    unclassified: the first cause takes them back."""
-    explained, months, cents = state.get if state.exists else (False, [], [])
-    held = dict(zip(months, cents, strict=True))
-    change: dict[date | None, list[int]] = {}
-    for rows in batches:
-        for row in rows.itertuples(index=False):
-            month = None if pd.isna(row.service_month) else row.service_month
-            amount = 0 if pd.isna(row.cents) else int(row.cents)
-            total = change.setdefault(month, [0, 0, 0])
-            total[0] += 1
-            total[1] += amount
-            if row.explained and not explained:
-                explained = True
-                for m, c in held.items():
-                    change.setdefault(m, [0, 0, 0])[2] -= c
-                held = {}
-            elif not explained:
-                total[2] += amount
-                held[month] = held.get(month, 0) + amount
-    state.update((explained, list(held), list(held.values())))
-    out = [(month, *totals) for month, totals in change.items()]
-    yield pd.DataFrame(out, columns=["service_month", "denials", "denied_cents", "unclassified_cents"])
+def _coverage_changes(batch: DataFrame) -> DataFrame:
+    """What the claims of a micro-batch change in the monthly totals, from all denials of each
+    and the time of the micro-batch that brought them.  A claim's dollars count as
+    unclassified until one of its denials has a cause, which takes them back."""
+    fresh = lambda d: d["arrived"] == F.col("now")
+    explained = F.exists("denials", lambda d: d["explained"])
+    before = F.exists("denials", lambda d: d["explained"] & ~fresh(d))
+    denial = batch.select("now", explained.alias("explained"), before.alias("before"), F.explode("denials").alias("d"))
+    is_new, cents = fresh(F.col("d")), F.coalesce("d.cents", F.lit(0))
+    counted_now, counted_before = ~F.col("explained"), ~is_new & ~F.col("before")
+    return denial.select(
+        "d.service_month",
+        is_new.cast("long").alias("denials"),
+        F.when(is_new, cents).otherwise(0).alias("denied_cents"),
+        (cents * (counted_now.cast("long") - counted_before.cast("long"))).alias("unclassified_cents"),
+    )
 
 
 def rule_coverage_stream(
@@ -154,9 +142,10 @@ def rule_coverage_stream(
     """Keep the monthly rule-coverage alert table at ``alert_path`` current.
 
     A denial counts as unclassified only when no denial of its claim has a cause, and
-    those may arrive in different micro-batches.  So the state store keeps the denied claims,
-    and a micro-batch adds what it changed to the monthly totals of the one before it; its
-    work follows the new denials, not the history.
+    those may arrive in different micro-batches.  So the state store keeps the denials of each
+    claim with the time of their micro-batch, which a replay repeats, and a micro-batch adds
+    what it changed to the monthly totals of the one before it; its work follows the new
+    denials, not the history.
     """
     totals = f"{alert_path.rstrip('/')}_totals"
     arrived = _denials(remit_stream, claims, dims).select(
@@ -165,9 +154,9 @@ def rule_coverage_stream(
         (F.col("denied_amount") * 100).cast("long").alias("cents"),
         F.col("detected_cause").isNotNull().alias("explained"),
     )
-    changes = arrived.groupBy("claim_id").applyInPandasWithState(
-        _coverage_changes, COVERAGE, "explained boolean, months array<date>, cents array<long>", "append", GroupStateTimeout.NoTimeout
-    )
+    now = F.current_timestamp()
+    denials = F.collect_list(F.struct("arrived", "service_month", "cents", "explained")).alias("denials")
+    claimed = arrived.withColumn("arrived", now).groupBy("claim_id").agg(denials).withColumn("now", now)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -179,12 +168,13 @@ def rule_coverage_stream(
                 raise
             before = spark.createDataFrame([], COVERAGE)
         names = ["denials", "denied_cents", "unclassified_cents"]
-        summed = batch.union(before.select(*batch.columns)).groupBy("service_month").agg(*[F.sum(c).alias(c) for c in names])
+        changes = _coverage_changes(batch)
+        summed = changes.unionByName(before).groupBy("service_month").agg(*[F.sum(c).alias(c) for c in names])
         _new_version(totals, lambda df: df)(summed, batch_id)
         kept = spark.read.schema(COVERAGE).parquet(f"{totals}/version={batch_id}")
         _new_version(alert_path, lambda df: monitoring.coverage_alert(df, threshold))(_in_dollars(kept), batch_id)
 
-    writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    writer = claimed.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     return _trigger(writer.foreachBatch(update), available_now).start()
 
 

@@ -83,6 +83,12 @@ def test_coverage_stream_equals_batch(spark, claims, batch):
     assert spark.read.parquet(out).select("version").distinct().count() >= 3  # earlier versions stay readable
 
 
+def test_coverage_state_needs_no_python_call_per_claim(spark, claims):
+    _, queries = run(spark, lambda s, o, c: streams.rule_coverage_stream(s, claims, rows.lookups(spark), o, c))
+    plan = queries[-1]._jsq.explainInternal(False)
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+
+
 def test_ledger_follows_each_claim(spark):
     out, _ = run(spark, streams.claim_ledger_stream)
     got = {r["claim_id"]: tuple(r)[1:] for r in streams.claim_ledger(spark, rows.claims_df(spark), out).collect()}
