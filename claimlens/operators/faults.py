@@ -107,6 +107,24 @@ def assign_faults(claims: DataFrame, rate: float = 0.12, seed: int = 42) -> Data
     )
 
 
+def label_claims(claims: DataFrame, labels: DataFrame) -> DataFrame:
+    """``claims`` with the fault to plant in each as ``injected_error``, NULL without one.
+
+    The steps below read the claims once per kind of fault.  They take claims that carry
+    this column as they are and keep it, so write the labelled claims first: then the labels
+    are joined once, and no step shuffles the claims for them again.
+    """
+    if "injected_error" in claims.columns:
+        return claims
+    faults = labels.where(F.col("injected_error").isNotNull()).select("claim_id", "injected_error")
+    return claims.join(faults, "claim_id", "left")
+
+
+def _columns(claims: DataFrame) -> list[str]:
+    """The columns of staged claims, and their label if they came with it."""
+    return [*STAGED_CLAIM_COLUMNS, *(c for c in claims.columns if c == "injected_error")]
+
+
 def inject_faults(stg_claims: DataFrame, labels: DataFrame, dims: Dimensions, seed: int = 42) -> DataFrame:
     """Plant each labelled attribute fault in the staged claims, so the claim carries the
     error its label names; unlabelled and duplicate-labelled rows are unchanged.
@@ -126,7 +144,7 @@ def inject_faults(stg_claims: DataFrame, labels: DataFrame, dims: Dimensions, se
         raise ValueError("lookups offer no auth-required department or no modifier-required procedure")
 
     err = F.col("injected_error")
-    x = stg_claims.join(labels.select("claim_id", "injected_error"), "claim_id", "left")
+    x = label_claims(stg_claims, labels)
     columns = x.columns
 
     # Only claims with the fault in question meet the lookup it draws from.
@@ -165,7 +183,7 @@ def inject_faults(stg_claims: DataFrame, labels: DataFrame, dims: Dimensions, se
             "coverage_end_date": ended,
         }
     ).withColumn("submission_lag_days", F.datediff("submission_date", "service_date").cast("long"))
-    return planted.select(*STAGED_CLAIM_COLUMNS)
+    return planted.select(*_columns(stg_claims))
 
 
 DONOR_COLUMNS = (
@@ -202,7 +220,7 @@ def inject_duplicates(claims: DataFrame, labels: DataFrame, orphan_rate: float =
     if not 0.0 <= orphan_rate <= 1.0:
         raise ValueError(f"orphan rate must lie in [0, 1], got {orphan_rate}")
     err = F.col("injected_error")
-    x = claims.join(labels.select("claim_id", "injected_error"), "claim_id", "left")
+    x, columns = label_claims(claims, labels), _columns(claims)
     copy = (err == "duplicate_claim") & (uniform(seed, "orphan") >= F.lit(orphan_rate))
     x = x.withColumn("_copy", F.coalesce(copy, F.lit(False)))
 
@@ -218,9 +236,9 @@ def inject_duplicates(claims: DataFrame, labels: DataFrame, orphan_rate: float =
     offsets = per_bucket.withColumn("_offset", F.sum("_n").over(Window.orderBy("_bucket")) - F.col("_n"))
     total = offsets.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("n")).first()["n"]
 
-    rest = x.where(~F.col("_copy")).select(*STAGED_CLAIM_COLUMNS)
+    rest = x.where(~F.col("_copy")).select(*columns)
     if total == 0:
-        return rest.unionByName(x.where(F.col("_copy")).select(*STAGED_CLAIM_COLUMNS))
+        return rest.unionByName(x.where(F.col("_copy")).select(*columns))
     numbered = (
         donors.join(F.broadcast(offsets.select("_bucket", "_offset")), "_bucket", "inner")
         .withColumn("_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy("_key", "claim_id", "submission_date")))
@@ -234,7 +252,7 @@ def inject_duplicates(claims: DataFrame, labels: DataFrame, orphan_rate: float =
     submitted = F.date_add("_donor_submitted", (F.lit(1) + F.pmod(draw(seed, "resubmit"), F.lit(19))).cast("int"))
     replaced = matched.withColumns({c: F.col(f"_d_{c}") for c in DONOR_COLUMNS}).withColumn("submission_date", submitted)
     replaced = replaced.withColumn("submission_lag_days", F.datediff("submission_date", "service_date").cast("long"))
-    return rest.unionByName(replaced.select(*STAGED_CLAIM_COLUMNS))
+    return rest.unionByName(replaced.select(*columns))
 
 
 def deny_injected(

@@ -121,3 +121,31 @@ def test_noisy_codes_share(load, spark):
     assert mismatch["preventable_denials"] == 1500
     # duplicate_claim and timely_filing keep their code when noisy, so about 2/3 of 20%.
     assert 0.08 < mismatch["mismatch_share"] < 0.2
+
+
+@pytest.fixture(scope="module")
+def labelled(load, tmp_path_factory):
+    """Labels and the staged claims with them, written as a run writes them."""
+    dims, claims = load
+    labels = faults.assign_faults(claims, 0.12, 42)
+    path = f"{tmp_path_factory.mktemp('labelled')}/claims"
+    staging.stage_claims(faults.label_claims(claims, labels), dims, extra=["injected_error"]).write.parquet(path)
+    return labels, claims.sparkSession.read.parquet(path)
+
+
+def plan_without_broadcast(spark, build) -> str:
+    """The plan of what ``build`` returns, as if every table were large."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return build()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_faults_are_planted_in_labelled_claims_without_shuffling_them_by_id(spark, load, labelled):
+    labels, claims = labelled
+    assert "hashpartitioning(claim_id" not in plan_without_broadcast(spark, lambda: faults.inject_faults(claims, labels, load[0], 42))
+    planted = faults.inject_faults(claims, labels, load[0], 42).drop("injected_error")
+    unlabelled = faults.inject_faults(claims.drop("injected_error"), labels, load[0], 42)
+    assert planted.count() == 3000
+    assert planted.exceptAll(unlabelled).count() == 0
