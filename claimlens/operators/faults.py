@@ -215,7 +215,8 @@ def inject_duplicates(claims: DataFrame, labels: DataFrame, orphan_rate: float =
 
     Donors are numbered without a global sort: per-bucket counts give each bucket an
     offset, and a row number within the bucket completes the index.  Each copy draws an
-    index and joins to its donor on it.
+    index, which is a place in one bucket.  A bucket's donors meet the short list of places
+    drawn there where they were numbered, so only drawn donors are shuffled once more.
     """
     if not 0.0 <= orphan_rate <= 1.0:
         raise ValueError(f"orphan rate must lie in [0, 1], got {orphan_rate}")
@@ -239,15 +240,24 @@ def inject_duplicates(claims: DataFrame, labels: DataFrame, orphan_rate: float =
     rest = x.where(~F.col("_copy")).select(*columns)
     if total == 0:
         return rest.unionByName(x.where(F.col("_copy")).select(*columns))
+    # An index finds its bucket among those that share its stretch of the numbering.
+    width = -(-total >> _BUCKET_BITS)
+    first, last = F.floor(F.col("_offset") / width), F.floor((F.col("_offset") + F.col("_n") - 1) / width)
+    stretches = offsets.select("_bucket", "_offset", "_n", F.explode(F.sequence(first, last)).alias("_stretch"))
+    copies = x.where(F.col("_copy")).withColumn("_donor", F.pmod(draw(seed, "donor-pick"), F.lit(total)))
+    drawn = copies.select("_donor", F.floor(F.col("_donor") / width).alias("_stretch")).join(F.broadcast(stretches), "_stretch")
+    drawn = drawn.withColumn("_place", F.col("_donor") - F.col("_offset")).where("_place >= 0 and _place < _n")
+    places = drawn.groupBy("_bucket").agg(F.first("_offset").alias("_offset"), F.collect_set("_place").alias("_places"))
+    in_order = Window.partitionBy("_bucket").orderBy("_key", "claim_id", "submission_date")
     numbered = (
-        donors.join(F.broadcast(offsets.select("_bucket", "_offset")), "_bucket", "inner")
-        .withColumn("_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy("_key", "claim_id", "submission_date")))
-        .select((F.col("_offset") + F.col("_rank") - 1).alias("_donor"), "submission_date", *DONOR_COLUMNS)
+        donors.withColumn("_place", F.row_number().over(in_order).cast("long") - 1)
+        .join(places, "_bucket")
+        .where(F.array_contains("_places", F.col("_place")))
+        .select((F.col("_offset") + F.col("_place")).alias("_donor"), "submission_date", *DONOR_COLUMNS)
     )
     donor_side = numbered.select(
         "_donor", F.col("submission_date").alias("_donor_submitted"), *[F.col(c).alias(f"_d_{c}") for c in DONOR_COLUMNS]
     )
-    copies = x.where(F.col("_copy")).withColumn("_donor", F.pmod(draw(seed, "donor-pick"), F.lit(total)))
     matched = copies.join(donor_side, "_donor", "inner")
     submitted = F.date_add("_donor_submitted", (F.lit(1) + F.pmod(draw(seed, "resubmit"), F.lit(19))).cast("int"))
     replaced = matched.withColumns({c: F.col(f"_d_{c}") for c in DONOR_COLUMNS}).withColumn("submission_date", submitted)

@@ -149,3 +149,15 @@ def test_faults_are_planted_in_labelled_claims_without_shuffling_them_by_id(spar
     unlabelled = faults.inject_faults(claims.drop("injected_error"), labels, load[0], 42)
     assert planted.count() == 3000
     assert planted.exceptAll(unlabelled).count() == 0
+
+
+def test_each_copy_has_the_donor_it_drew_and_only_drawn_donors_are_shuffled_again(spark, labelled):
+    labels, claims = labelled
+    plan = plan_without_broadcast(spark, lambda: faults.inject_duplicates(claims, labels, 0.0, 42))
+    assert plan.index("hashpartitioning(_donor") < plan.index("array_contains(_places") < plan.index("row_number()")
+
+    keyed = claims.withColumns({"_key": faults.draw(42, "donor"), "_drawn": faults.draw(42, "donor-pick")}).collect()
+    donors = sorted((r for r in keyed if r["injected_error"] is None), key=lambda r: (r["_key"], r["claim_id"]))
+    want = {r["claim_id"]: donors[r["_drawn"] % len(donors)]["patient_id"] for r in keyed if r["injected_error"] == "duplicate_claim"}
+    copied = faults.inject_duplicates(claims, labels, 0.0, 42).where("injected_error = 'duplicate_claim'")
+    assert want and {r["claim_id"]: r["patient_id"] for r in copied.collect()} == want
