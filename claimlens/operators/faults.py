@@ -277,17 +277,18 @@ def deny_injected(
     """Deny the remits of labelled claims: paid 0.00, adjustment = billed, the class's
     usual reason code (its noisy one for a share ``noise_rate``), payer and billed amount
     from the corrupted claim, and the remit date keeping its lag after the claim's new
-    submission date.  Other remits are unchanged.  All inputs are co-partitioned on
-    ``claim_id``, so the three joins share one shuffle per input."""
+    submission date.  Other remits are unchanged.  What labelled claims say is gathered
+    first, so the remits are shuffled once, to meet it."""
     faults = labels.where(F.col("injected_error").isNotNull()).select("claim_id", "injected_error")
     # Only labelled claims matter, so the others leave before the totals per claim.
-    planted_claims = planted_claims.join(faults, "claim_id", "left_semi")
-    original_claims = original_claims.join(faults, "claim_id", "left_semi")
+    planted_claims = label_claims(planted_claims, labels).where(F.col("injected_error").isNotNull())
+    original_claims = label_claims(original_claims, labels).where(F.col("injected_error").isNotNull())
     planted = planted_claims.groupBy("claim_id").agg(
         F.min(F.struct("payer_id", "billed_amount", "submission_date")).alias("_planted")
     )
     original = original_claims.groupBy("claim_id").agg(F.min("submission_date").alias("_was_submitted"))
-    x = stg_remits.join(faults, "claim_id", "left").join(planted, "claim_id", "left").join(original, "claim_id", "left")
+    known = faults.join(planted, "claim_id", "left").join(original, "claim_id", "left")
+    x = stg_remits.join(known, "claim_id", "left")
 
     usual = F.create_map(*[v for k, c in USUAL_CARC.items() for v in (F.lit(k), F.lit(c))])
     noisy = F.create_map(*[v for k, c in NOISY_CARC.items() for v in (F.lit(k), F.lit(c))])

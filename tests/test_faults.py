@@ -161,3 +161,11 @@ def test_each_copy_has_the_donor_it_drew_and_only_drawn_donors_are_shuffled_agai
     want = {r["claim_id"]: donors[r["_drawn"] % len(donors)]["patient_id"] for r in keyed if r["injected_error"] == "duplicate_claim"}
     copied = faults.inject_duplicates(claims, labels, 0.0, 42).where("injected_error = 'duplicate_claim'")
     assert want and {r["claim_id"]: r["patient_id"] for r in copied.collect()} == want
+
+
+def test_remits_meet_labelled_claims_in_one_join(spark, load, labelled):
+    labels, claims = labelled
+    remits = staging.stage_remits(rows.remits_df(spark, [rows.remit("RM1", "Q00001")]), load[0])
+    plan = plan_without_broadcast(spark, lambda: faults.deny_injected(remits, claims, claims, labels, load[0]))
+    assert "LeftSemi" not in plan
+    assert plan.count("Join [claim_id") == 3  # two gather what the claims say, one meets the remits
